@@ -19,6 +19,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("emptyValue", "")
         .option("multiLine", "false")
+        .option("escape", '"')
         .schema(HISTORY_CSV_SCHEMA)
         .csv(path)
         .fillna("", subset=list(HISTORY_TEXT_COLUMNS))
@@ -33,5 +34,8 @@ def write_history_csv(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
