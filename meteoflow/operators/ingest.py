@@ -51,13 +51,24 @@ def to_records(accepted: DataFrame) -> DataFrame:
     )
 
 
+def payload_column(text: Column) -> Column:
+    """The payload struct of JSON text; every field NULL when the text is not valid JSON.
+
+    ``from_json`` alone keeps the fields it read before a truncation point;
+    a truncated document must not pass for a reading, so validity is checked
+    on the whole text first.
+    """
+    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(F.try_parse_json(text).isNotNull(), parsed)
+
+
 def parse_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode ``value`` bytes as UTF-8 and parse them with the fixed payload schema.
 
     Adds a ``payload`` struct column; other columns are kept.
     """
     text = F.col(value_col).cast("string")
-    return messages.withColumn("payload", F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    return messages.withColumn("payload", payload_column(text))
 
 
 def observation_columns(payload: Column | str = "payload") -> list[Column]:
@@ -118,7 +129,7 @@ def validation_report(messages: DataFrame, future_tolerance_seconds: int = 86400
         F.col("timestamp").alias("broker_time"),
         F.to_date(F.col("timestamp")).alias("record_date"),
         F.try_parse_json(text).isNotNull().alias("valid"),
-        F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("p"),
+        payload_column(text).alias("p"),
     )
     weather_n = F.coalesce(F.size(F.col("p")["weather"]), F.lit(0))
     measures = [
