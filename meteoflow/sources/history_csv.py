@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoflow.schema import HISTORY_CSV_SCHEMA, HISTORY_TEXT_COLUMNS
+from meteoflow.schema import HISTORY_TEXT_COLUMNS
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV with a header row, every field as text.
+def read_history_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read the CSV with a header row, every field as text, columns picked by header name.
 
-    No schema inference (a full extra pass, and it would turn ``NA`` country
-    codes into guesses); empty fields stay empty text so that cleaning decides
-    what is missing.
+    No schema inference (a full extra pass, and it would guess at codes such
+    as ``NA``). Empty fields come back as empty text so that cleaning decides
+    what is missing. ``multi_line`` allows quoted line breaks at the cost of
+    reading each file in one task.
     """
-    return (
+    raw = (
         spark.read.option("header", "true")
+        .option("inferSchema", "false")
         .option("mode", "FAILFAST")
-        .option("emptyValue", "")
-        .option("multiLine", "false")
         .option("escape", '"')
-        .schema(HISTORY_CSV_SCHEMA)
+        .option("multiLine", "true" if multi_line else "false")
         .csv(path)
-        .fillna("", subset=list(HISTORY_TEXT_COLUMNS))
     )
+    missing = [c for c in HISTORY_TEXT_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"historical CSV lacks columns {missing}")
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in HISTORY_TEXT_COLUMNS])
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
-    """Write text columns as a CSV folder with a header row."""
+    """Write text columns as a CSV folder with a header row (quotes doubled, spaces kept)."""
     (
         df.select(*HISTORY_TEXT_COLUMNS)
         .write.mode("overwrite")
