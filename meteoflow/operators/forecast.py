@@ -5,9 +5,11 @@ time, so they scale with the number of places and the length of history
 without gathering any place's series into one task.
 
 Temperature: each place's hourly mean series is split into a diurnal profile
-(mean anomaly per UTC hour of day, from the cleaned history where available,
-else from the live series itself), a recent level and a damped linear trend
-fitted by least squares over the last day, computed in closed form from sums.
+(mean anomaly per UTC hour of day, from the recent live series, falling back
+to the cleaned history for hours the live series has not seen: history from
+another season describes today's cycle worse than the last days do), a recent
+level and a damped linear trend fitted by least squares over the last day,
+computed in closed form from sums.
 
 Severe weather: consecutive 30-minute windows of each place form a two-state
 chain (severe / not severe). Per-place transition rates are shrunk toward the
@@ -70,7 +72,8 @@ def temperature_forecast(
     """Hourly temperature forecasts for the next ``horizon_hours`` after each place's last hour.
 
     ``as_of`` (Unix seconds) ignores readings at or after it, for held-out
-    evaluation. Places with history use its diurnal profile, others their own.
+    evaluation. The diurnal profile comes from the live series, with history
+    filling hours of day the live series lacks.
     """
     hourly = hourly_series(readings, as_of)
     live_profile = diurnal_profile(hourly)
@@ -78,7 +81,7 @@ def temperature_forecast(
         hist = history_profile(clean_history).withColumnRenamed("offset", "_hist")
         profile = (
             live_profile.join(hist, ["city", "hod"], "full")
-            .select("city", "hod", F.coalesce(F.col("_hist"), F.col("offset")).alias("offset"))
+            .select("city", "hod", F.coalesce(F.col("offset"), F.col("_hist")).alias("offset"))
         )
     else:
         profile = live_profile
@@ -146,6 +149,36 @@ def forecast_errors(forecasts: DataFrame, actual_hourly: DataFrame) -> DataFrame
     )
 
 
+def forecast_backtest(
+    readings: DataFrame,
+    clean_history: DataFrame | None,
+    cutoff: int,
+    horizon_hours: int = 6,
+) -> DataFrame:
+    """Accuracy per horizon of forecasts issued at ``cutoff`` (Unix seconds, on the hour).
+
+    Forecasts see only readings before the cutoff and are scored against the
+    realised hourly means after it, beside the persistence forecast (the last
+    hourly mean before the cutoff). ``skill`` is ``1 - mae / persistence_mae``.
+    """
+    forecasts = temperature_forecast(readings, clean_history, horizon_hours=horizon_hours, as_of=cutoff)
+    actual = hourly_series(readings)
+    before = hourly_series(readings, as_of=cutoff)
+    last = before.groupBy("city").agg(F.max_by("temp", "hour_start").alias("_persist"))
+    scored = forecast_errors(forecasts, actual).join(last, "city").withColumn(
+        "_persist_error", F.abs(F.col("_persist") - F.col("temp"))
+    )
+    return (
+        scored.groupBy("horizon_hours")
+        .agg(
+            F.count(F.lit(1)).alias("forecasts"),
+            F.avg("abs_error").alias("mae"),
+            F.avg("_persist_error").alias("persistence_mae"),
+        )
+        .withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae"), F.col("persistence_mae")))
+    )
+
+
 def severe_weather_forecast(
     summaries: DataFrame,
     spec: WindowSpec = WindowSpec(),

@@ -50,3 +50,15 @@ def test_severe_chain_probabilities(spark):
     assert not got["Sunny"].severe_expected and got["Sunny"].p_severe_next_window < 0.1
     for r in got.values():
         assert 0.0 <= r.p_severe_next_window <= 1.0 and 0.0 <= r.p_severe_window_after <= 1.0
+
+
+def test_backtest_reports_each_horizon(spark):
+    rows, seq = [], 0
+    for h in range(24 * 3):
+        for minute in (0, 30):
+            rows.append(reading(seq, "Oslo", T0 + 3600 * h + 60 * minute, _cycle(h, 5.0)))
+            seq += 1
+    cutoff = T0 + 3600 * 66
+    got = {r.horizon_hours: r for r in FC.forecast_backtest(frame(spark, rows), None, cutoff).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
+    assert all(r.forecasts == 1 and r.mae >= 0 for r in got.values())
