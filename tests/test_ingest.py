@@ -113,3 +113,15 @@ def test_validation_report_counts(spark):
     d1, d2 = got["2024-01-01"], got["2024-01-02"]
     assert (d1.records, d1.resent, d1.invalid_json) == (3, 1, 0)
     assert (d2.records, d2.resent, d2.invalid_json, d2.no_condition, d2.future_time, d2.no_city) == (5, 1, 1, 1, 1, 1)
+
+
+def test_alert_records_round_trip(spark):
+    from meteoflow.streaming.sinks import as_records
+
+    alerts = spark.createDataFrame(
+        [("2024-01-01 12:00:00", "Malé", "Severe Weather"), ("2024-01-01 12:00:00", "Oslo", "Severe Weather")],
+        "window_end string, city string, flag string",
+    ).withColumn("window_end", F.to_timestamp("window_end"))
+    recs = as_records(alerts).collect()
+    decoded = sorted((bytes(r.key).decode("utf-8"), json.loads(bytes(r.value).decode("utf-8"))["flag"]) for r in recs)
+    assert decoded == [("Malé", "Severe Weather"), ("Oslo", "Severe Weather")]
