@@ -10,7 +10,6 @@ from pyspark.sql.window import Window
 
 from meteoflow.functions.time import event_time, floor_time, hour_of_day, readable_time, weekday_monday0
 from meteoflow.operators.positions import with_position
-from meteoflow.schema import READINGS_COLUMNS
 
 
 def _first_seen_key() -> F.Column:
@@ -144,7 +143,3 @@ def time_columns(readings: DataFrame) -> DataFrame:
         floor_time(et, 5).alias("floor_5min"),
         floor_time(et, 15).alias("floor_15min"),
     )
-
-
-def readings_view_columns() -> tuple[str, ...]:
-    return READINGS_COLUMNS

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.time import event_time, readable_time, utc_date
+from meteoflow.functions.time import event_time, readable_time
 from meteoflow.schema import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA
 
 
@@ -191,7 +191,3 @@ def validation_report(messages: DataFrame, future_tolerance_seconds: int = 86400
         "future_time",
         F.coalesce(F.col("resent"), F.lit(0).cast("long")).alias("resent"),
     )
-
-
-def with_event_date_from_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", utc_date(F.col("timestamp")))

@@ -25,8 +25,19 @@ ACTIVITIES = ("outdoor", "leisure", "beach")
 
 
 def latest_epoch(readings: DataFrame) -> int | None:
-    """Greatest reading time (Unix seconds) over all places; None when no row has a time."""
-    row = readings.agg(F.max("timestamp").alias("t")).first()
+    """Greatest reading time (Unix seconds) over all places; None when no row has a time.
+
+    On a table partitioned by ``event_date`` (the UTC date of the reading) the
+    newest reading lies in the newest date folder, so the newest date is found
+    first and only that folder's time column is read.
+    """
+    rows = readings
+    if "event_date" in readings.columns:
+        day = readings.agg(F.max("event_date").alias("d")).first()["d"]
+        if day is None:
+            return None
+        rows = readings.where(F.col("event_date") == F.lit(day))
+    row = rows.agg(F.max("timestamp").alias("t")).first()
     return None if row is None else row["t"]
 
 

@@ -77,3 +77,14 @@ def test_window_bounds_reach_the_scan(spark, tmp_path):
     frame(spark, ROWS).write.parquet(path)
     plan = L.window_summary(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
+
+
+def test_partitioned_table_finds_the_anchor_in_its_newest_date(spark, tmp_path):
+    from meteoflow.sources.observations import write_observations
+
+    path = str(tmp_path / "observations")
+    rows = ROWS + [reading(9, "Rome", "2023-12-31 23:59:00"), reading(10, None, None)]
+    write_observations(frame(spark, rows), path)
+    table = spark.read.parquet(path)
+    assert L.latest_epoch(table) == L.latest_epoch(frame(spark, rows))
+    assert sorted(r.seq for r in L.snapshot_window_rows(table).collect()) == [3, 4, 5]
