@@ -25,9 +25,11 @@ def readable_time(epoch_seconds: Column | str = "timestamp") -> Column:
 
 
 def parse_time(text: Column | str, fmt: str = READABLE_FORMAT) -> Column:
-    """Text in ``fmt`` as a timestamp; text that does not match gives NULL."""
+    """Text in ``fmt`` as a timestamp. Text that does not match fails the job
+    (a corrupt export should not turn into gaps); NULL stays NULL.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(c, F.lit(fmt))
+    return F.to_timestamp(c, fmt)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

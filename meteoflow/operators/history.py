@@ -19,7 +19,7 @@ from meteoflow.config import HistoryRules, PromotionRules
 from meteoflow.functions import rules as R
 from meteoflow.functions.numeric import round_half_even, text_to_double
 from meteoflow.functions.text import number_text, strategy_label
-from meteoflow.functions.time import hour_of_day, weekday_monday0
+from meteoflow.functions.time import hour_of_day, parse_time, weekday_monday0
 from meteoflow.operators.positions import with_position
 from meteoflow.schema import HISTORY_LABEL_COLUMNS, HISTORY_NUMBER_COLUMNS
 
@@ -52,7 +52,7 @@ def coerce_types(raw: DataFrame, rules: HistoryRules = HistoryRules()) -> DataFr
         typed[c] = F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
     typed["event_time"] = (
         F.when(t.isNull() | t.isin(tokens), F.lit(None).cast("timestamp"))
-        .otherwise(F.to_timestamp(t, rules.time_format))
+        .otherwise(parse_time(t, rules.time_format))
         .alias("event_time")
     )
     return raw.select(*[typed[c] for c in TYPED_COLUMNS])
@@ -127,6 +127,15 @@ def _means(clean: DataFrame, digits: int) -> list[Column]:
     ]
 
 
+def with_global_stats(per_place: DataFrame, **stats: Column) -> DataFrame:
+    """Attach all-place figures (aggregate expressions, by name) to every row.
+
+    The figures form a one-row table, broadcast to the rows, so no place's
+    rows are gathered in one task to compute them.
+    """
+    return per_place.crossJoin(F.broadcast(per_place.agg(*[c.alias(n) for n, c in stats.items()])))
+
+
 def city_profile(clean: DataFrame) -> DataFrame:
     """Per-place mean temperature, humidity, wind and visibility, 1 decimal."""
     return clean.groupBy("city").agg(*_means(clean, 1))
@@ -138,13 +147,13 @@ def radar_scores(profile: DataFrame) -> DataFrame:
     Not clipped: humidity under 20 scores above 100. Division by a zero
     range or maximum gives NULL.
     """
-    g = profile.agg(
-        F.min("avg_temp").alias("_tmin"),
-        F.max("avg_temp").alias("_tmax"),
-        F.max("avg_wind").alias("_wmax"),
-        F.max("avg_visibility").alias("_vmax"),
+    joined = with_global_stats(
+        profile,
+        _tmin=F.min("avg_temp"),
+        _tmax=F.max("avg_temp"),
+        _wmax=F.max("avg_wind"),
+        _vmax=F.max("avg_visibility"),
     )
-    joined = profile.crossJoin(F.broadcast(g))
     return joined.select(
         "city",
         "avg_temp",
@@ -204,26 +213,25 @@ def _exact(c: str) -> Column:
     return F.col(c).cast("decimal(20,2)")
 
 
-def volatility_context(volatility: DataFrame) -> DataFrame:
-    """One row of all-place figures: wind volatility sum and count, and the exact median volatilities.
+def volatility_context(volatility: DataFrame) -> dict[str, Column]:
+    """All-place figures: wind volatility sum and count, and the exact median volatilities.
 
     Comparing a place with the mean as ``v * n > sum`` in decimals keeps the
     test exact when a place sits right on the mean.
     """
-    return volatility.agg(
-        F.sum(_exact("wind_volatility")).alias("_wind_sum"),
-        F.count("wind_volatility").alias("_wind_n"),
-        F.median("temp_volatility").alias("_temp_median"),
-        F.median("humidity_volatility").alias("_humidity_median"),
+    return dict(
+        _wind_sum=F.sum(_exact("wind_volatility")),
+        _wind_n=F.count("wind_volatility"),
+        _temp_median=F.median("temp_volatility"),
+        _humidity_median=F.median("humidity_volatility"),
     )
 
 
 def risk_assessment(volatility: DataFrame, rules: HistoryRules = HistoryRules()) -> DataFrame:
     """Volatility with wind risk, risk quadrant and predictability, in one pass over the places."""
-    ctx = volatility_context(volatility)
     score = R.predictability_score(rules=rules)
     return (
-        volatility.crossJoin(F.broadcast(ctx))
+        with_global_stats(volatility, **volatility_context(volatility))
         .withColumn(
             "wind_risk",
             F.when(_exact("wind_volatility") * F.col("_wind_n") > F.col("_wind_sum"), "red").otherwise("green"),
@@ -259,6 +267,11 @@ def clear_weather_ratio(clean: DataFrame) -> DataFrame:
     return clean.groupBy("city").agg(clear_ratio_column().alias("clear_weather_ratio"))
 
 
+def attach_clear_ratio(summary: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Look up each place's clear-sky ratio (a per-place table) for a per-place summary."""
+    return summary.join(ratios, "city", "left")
+
+
 def marketing_summary(clean: DataFrame) -> DataFrame:
     """Per-place mean temperature and humidity (1 decimal) and observation count."""
     return clean.groupBy("city").agg(
@@ -271,8 +284,8 @@ def marketing_summary(clean: DataFrame) -> DataFrame:
 def marketing_opportunity(clean: DataFrame, rules: PromotionRules = PromotionRules()) -> DataFrame:
     """Climate summary, clear-sky ratio and promotion strategy per place.
 
-    The summary and the ratio come from one aggregation of the same rows,
-    so no join between them is needed.
+    The summary and the ratio come from one aggregation of the same rows, so
+    the lookup join of ``attach_clear_ratio`` is not needed here.
     """
     summary = clean.groupBy("city").agg(
         round_half_even(F.avg("temperature"), 1).alias("avg_temp"),

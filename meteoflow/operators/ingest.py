@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.functions.payload import primary_condition
 from meteoflow.functions.time import event_time, readable_time
 from meteoflow.schema import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA
 
@@ -74,7 +75,6 @@ def parse_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
 def observation_columns(payload: Column | str = "payload") -> list[Column]:
     """The 14 observation columns projected from a parsed payload."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    first = F.get(p["weather"], 0)
     return [
         p["name"].alias("city"),
         p["coord"]["lat"].alias("latitude"),
@@ -84,8 +84,8 @@ def observation_columns(payload: Column | str = "payload") -> list[Column]:
         p["main"]["humidity"].alias("humidity"),
         p["wind"]["speed"].alias("wind_speed"),
         p["visibility"].alias("visibility"),
-        first["main"].alias("condition_main"),
-        first["description"].alias("condition_desc"),
+        primary_condition(p["weather"], "main").alias("condition_main"),
+        primary_condition(p["weather"], "description").alias("condition_desc"),
         p["sys"]["country"].alias("country"),
         p["clouds"]["all"].alias("cloudiness"),
         p["dt"].alias("timestamp"),

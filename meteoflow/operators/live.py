@@ -313,11 +313,9 @@ def humidity_intensity(summary: DataFrame) -> DataFrame:
     ``m`` is one scalar; it is attached with a broadcast of a one-row table.
     Every intensity is 0 when ``m`` is 100; a NULL humidity gives NULL.
     """
-    m = summary.agg(F.min("humidity").alias("m"))
     h = F.col("humidity")
     intensity = F.when(h.isNull(), F.lit(None).cast("double")).when(
         F.col("m") == 100, F.lit(0.0)
     ).otherwise((h - F.col("m")) / (F.lit(100.0) - F.col("m")))
-    return summary.crossJoin(F.broadcast(m)).select(
-        "window_end", "city", "temperature", "humidity", intensity.alias("intensity")
-    )
+    with_min = summary.crossJoin(F.broadcast(summary.agg(F.min("humidity").alias("m"))))
+    return with_min.select("window_end", "city", "temperature", "humidity", intensity.alias("intensity"))
