@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meteoflow.session import use_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -34,6 +36,7 @@ def with_position(
     Rows equal in every order column get consecutive positions in no fixed order.
     """
     spark = df.sparkSession
+    use_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (
         df.repartitionByRange(n, *order)

@@ -48,6 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's checkpoint folder.
+
+    The context takes ``spark.checkpoint.dir`` at start-up; a folder named
+    later only in the session settings is applied here. Returns the folder.
+    """
+    root = checkpoint_root(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/meteoflow/{name}-{uuid.uuid4().hex[:12]}"

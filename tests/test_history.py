@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meteoflow.operators import history as H
 from meteoflow.sources.history_csv import read_history_csv
 
+# A small export, made up for the test: a repeated line (10 and 10.0), a line
+# missing its visibility, and a place seen once.
 CSV = """city,country,temperature,feels_like,humidity,wind_speed,visibility,cloudiness,condition_main,condition_desc,timestamp_readable
 Oslo,NO,10,10,60,2,8000,20,Clouds,few clouds,2024-01-01 09:00:00
 Oslo,NO,10.0,10,60,2,8000,20,Clouds,few clouds,2024-01-01 09:00:00

@@ -95,6 +95,7 @@ def test_kafka_source_starts_latest_and_tolerates_loss():
 
 
 def test_validation_report_counts(spark):
+    # Topic records made up for the test, including a broken and a re-sent value.
     base = json.dumps(DOC)
     rows = [
         (0, 1, "2024-01-01 12:00:05", base),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions import rules as R
 
+# Window figures made up for the test, with each rule's expected result worked by hand:
 # city, t, h, w, v, c, colour, outdoor, leisure, beach, flag, travel score, tier
 CASES = [
     ("Paris", 17.0, 59.0, 5.0, 8000.0, "Clear", "green", 100, 30, None, "Cold", 5, 3),
