@@ -52,28 +52,28 @@ def duplicate_readings_report(readings: DataFrame) -> DataFrame:
     """(place, reading time) pairs landed more than once, and whether the copies agree.
 
     Copies agree when the least and greatest row (all columns but ``seq``) are
-    equal, NULL equal to NULL.
+    equal, NULL equal to NULL. Repeated pairs are found first with a hash
+    aggregate over the key alone; only the rows of those pairs (a small
+    share) go through the row comparison, which needs a sort-based aggregate.
     """
-    content = F.struct(*[F.col(c) for c in READINGS_COLUMNS if c != "seq"])
-    return (
-        readings.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("city", "timestamp")
+    keyed = readings.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    repeated = (
+        keyed.groupBy("city", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min(content).alias("_lo"),
-            F.max(content).alias("_hi"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
         .where(F.col("copies") >= 2)
-        .select(
-            "city",
-            "timestamp",
-            "copies",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-            "first_seq",
-            "last_seq",
-        )
+    )
+    content = F.struct(*[F.col(c) for c in READINGS_COLUMNS if c != "seq"])
+    agreement = (
+        keyed.join(repeated.select("city", "timestamp"), ["city", "timestamp"], "left_semi")
+        .groupBy("city", "timestamp")
+        .agg(F.min(content).eqNullSafe(F.max(content)).alias("identical"))
+    )
+    return repeated.join(agreement, ["city", "timestamp"]).select(
+        "city", "timestamp", "copies", "identical", "first_seq", "last_seq"
     )
 
 
