@@ -5,5 +5,5 @@ dataset per table (``readings.parquet``, ``weather_history.parquet``, ...).
 Jobs set the session time zone to UTC, the zone every report is defined in.
 Where a job's answer can be stated in SQL, the statement sits beside the
 job as ``<job>.sql`` (DuckDB dialect, tables as views under their names);
-``meteoflow.plans.reference_sql`` loads them for tests.
+``meteoflow.plans.statements`` loads them for tests.
 """
