@@ -26,8 +26,9 @@ def severe_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_forecast_accuracy(spark: SparkSession, data_dir: str, holdout_hours: int = 6) -> DataFrame:
-    """Backtest: forecasts issued ``holdout_hours`` before the newest reading, scored per horizon
-    against what was observed and against persistence.
+    """Backtest of the temperature forecast per horizon, against observed hourly means and persistence.
+
+    Forecasts are issued ``holdout_hours`` before the newest reading.
     """
     use_utc(spark)
     readings = read_readings(spark, data_dir)
