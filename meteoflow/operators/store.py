@@ -50,7 +50,13 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
         candidates = affected.unionByName(incoming)
     else:
         candidates = incoming
-    latest_per_key(candidates).write.mode("overwrite").partitionBy("event_date").parquet(staging_path)
+    (
+        latest_per_key(candidates)
+        .sortWithinPartitions("event_date")
+        .write.mode("overwrite")
+        .partitionBy("event_date")
+        .parquet(staging_path)
+    )
     (
         spark.read.parquet(staging_path)
         .write.mode("overwrite")

@@ -20,15 +20,18 @@ def with_event_date(df: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(F.col(epoch_col)))
 
 
-def write_observations(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_observations(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
     """Write observations partitioned by event date.
 
-    Rows are grouped by date before the write so each task writes few files.
+    No shuffle by date: that would send a whole day to one task. Each task
+    sorts its own rows by date and writes its dates one after another (one
+    open file at a time), and files are capped at ``max_records_per_file``.
     """
     dated = df if PARTITION_COLUMN in df.columns else with_event_date(df)
     (
-        dated.repartition(PARTITION_COLUMN)
+        dated.sortWithinPartitions(PARTITION_COLUMN)
         .write.mode(mode)
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
