@@ -62,3 +62,46 @@ def test_backtest_reports_each_horizon(spark):
     got = {r.horizon_hours: r for r in FC.forecast_backtest(frame(spark, rows), None, cutoff).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6]
     assert all(r.forecasts == 1 and r.mae >= 0 for r in got.values())
+
+
+def test_severe_chain_matches_plain_python(spark):
+    import random
+
+    rnd = random.Random(9)
+    end0 = dt.datetime(2024, 1, 1, 1, 0)
+    rows = []
+    for city in ("A", "B", "C", "D"):
+        steps = rnd.randint(3, 40)
+        for k in range(steps):
+            if rnd.random() < 0.15:
+                continue  # gaps: windows without a successor 30 minutes later
+            cond = rnd.choice(["Rain", "Clear", "Clouds", "Snow", None])
+            rows.append((end0 + dt.timedelta(minutes=5 * k), city, cond))
+    summaries = spark.createDataFrame(rows, "window_end timestamp, city string, condition_main string")
+    got = {r.city: r for r in FC.severe_weather_forecast(summaries, prior_strength=10.0).collect()}
+
+    severe = {(c, t): cond in ("Rain", "Thunderstorm", "Snow") for t, c, cond in rows}
+    counts = {}
+    for (c, t), s in severe.items():
+        nxt = severe.get((c, t + dt.timedelta(minutes=30)))
+        if nxt is None:
+            continue
+        fs, ss, fc, cs = counts.get(c, (0, 0, 0, 0))
+        counts[c] = (fs + s, ss + (s and nxt), fc + (not s), cs + ((not s) and nxt))
+    tot = [sum(v[i] for v in counts.values()) for i in range(4)]
+    p_ss = tot[1] / tot[0] if tot[0] else 0.5
+    p_cs = tot[3] / tot[2] if tot[2] else 0.0
+    for c in {c for _, c, _ in rows}:
+        latest = max(t for (cc, t) in severe if cc == c)
+        now = severe[(c, latest)]
+        r = got[c]
+        assert r.currently_severe == now
+        if c not in counts:
+            assert r.p_severe_next_window is None
+            continue
+        fs, ss, fc, cs = counts[c]
+        stay = (ss + 10 * p_ss) / (fs + 10)
+        become = (cs + 10 * p_cs) / (fc + 10)
+        p1 = stay if now else become
+        assert abs(r.p_severe_next_window - p1) < 1e-12
+        assert abs(r.p_severe_window_after - (p1 * stay + (1 - p1) * become)) < 1e-12

@@ -71,3 +71,19 @@ def test_scores_stay_in_range_and_one_flag_per_place(spark, odd):
         assert 0 <= r.outdoor_points <= 100 and 0 <= r.leisure_points <= 100
         assert r.beach_points is None or 0 <= r.beach_points <= 100
     assert scored.groupBy("city").count().where("count != 1").count() == 0
+
+
+def test_preview_returns_unchanged_distinct_rows(spark, odd):
+    from meteoflow.operators import explore as X
+
+    readings = read_readings(spark, odd)
+    total = readings.count()
+    for n in (0, 8, total + 5):
+        rows = X.preview(readings, n).collect()
+        assert len(rows) == min(n, total)
+        assert len({r.seq for r in rows}) == len(rows)
+        if rows:
+            cols = ["city", "temperature", "humidity", "wind_speed", "condition_main", "timestamp_readable", "seq"]
+            seqs = [r.seq for r in rows]
+            full = {r.seq: tuple(r) for r in readings.select(*cols).where(F.col("seq").isin(seqs)).collect()}
+            assert all(tuple(r) == full[r.seq] for r in rows)
