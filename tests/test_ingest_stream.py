@@ -43,3 +43,20 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert sorted(r.offset for r in landed.select("offset").collect()) == list(range(9))
     assert "event_date" in landed.columns
     assert {r.condition_main for r in landed.collect()} == {None}
+
+
+def test_ingested_table_feeds_the_window_streams(spark, tmp_path):
+    from meteoflow.streaming import windows as W
+    from meteoflow.streaming.sinks import append_to_table
+    from meteoflow.streaming.sources import ingested_stream
+
+    src, data = str(tmp_path / "topic"), str(tmp_path / "data")
+    _write(spark, src, "a", range(0, 90))
+    table = os.path.join(data, "observations.parquet")
+    await_all(start_ingest(read_message_stream(spark, files=src), table, str(tmp_path / "ck"), echo=False, available_now=True))
+    out = str(tmp_path / "summaries")
+    stream = W.summary_stream(ingested_stream(spark, data))
+    append_to_table(stream, out, str(tmp_path / "ck2"), available_now=True).awaitTermination()
+    summaries = spark.read.parquet(out)
+    assert summaries.count() > 0
+    assert {r.city for r in summaries.collect()} == {"Oslo"}
