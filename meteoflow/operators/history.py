@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meteoflow.config import HistoryRules, PromotionRules
 from meteoflow.functions import rules as R
@@ -109,6 +110,21 @@ def hourly_suitability(clean: DataFrame, rules: HistoryRules = HistoryRules()) -
     )
 
 
+def best_travel_hours(hourly: DataFrame) -> DataFrame:
+    """Per place, every hour of day tied at its best mean suitability tier.
+
+    A place has at most 24 hourly rows, so the best is taken with a window per
+    place; comparing within one computation keeps ties exact (a join back on a
+    recomputed double mean could miss them).
+    """
+    best = F.max("avg_travel_score").over(Window.partitionBy("city"))
+    return (
+        hourly.withColumn("_best", best)
+        .where(F.col("avg_travel_score") == F.col("_best"))
+        .select("city", "hour", "avg_travel_score")
+    )
+
+
 def suitability_matrix(hourly: DataFrame, cities: Sequence[str]) -> DataFrame:
     """Pivot hourly suitability to one row per hour and one column per place.
 

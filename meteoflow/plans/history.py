@@ -65,6 +65,11 @@ def hourly_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hourly_suitability(_clean(spark, data_dir))
 
 
+def best_travel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of day with each place's best mean suitability tier, all ties kept."""
+    return H.best_travel_hours(H.hourly_suitability(_clean(spark, data_dir)))
+
+
 def suitability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-by-place matrix of mean suitability, one column per place in code-point order.
 
@@ -148,6 +153,7 @@ JOBS = (
     "travel_score",
     "suitability_tier",
     "hourly_suitability",
+    "best_travel_hours",
     "suitability_matrix",
     "city_profile",
     "city_weather_radar",

@@ -82,3 +82,12 @@ def test_cleaning_twice_equals_once(clean):
     typed_again = clean.drop("hour", "travel_score")
     again = H.with_hour_and_travel_score(H.drop_incomplete(H.drop_duplicate_rows(typed_again)))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clean.collect()))
+
+
+def test_best_travel_hours_keep_ties(spark):
+    hourly = spark.createDataFrame(
+        [(9, "Oslo", 1.0), (10, "Oslo", 2.0), (11, "Oslo", 2.0), (9, "Dubai", 0.5)],
+        "hour int, city string, avg_travel_score double",
+    )
+    got = sorted(map(tuple, H.best_travel_hours(hourly).collect()))
+    assert got == [("Dubai", 9, 0.5), ("Oslo", 10, 2.0), ("Oslo", 11, 2.0)]
