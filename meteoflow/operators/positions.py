@@ -11,7 +11,8 @@ task. These helpers keep the work spread over the cluster instead:
   from a sample that depends on input order, so recomputing the split for
   the counts could disagree with the split the rows were numbered in.
 * ``with_prior_max`` computes, for each row, the greatest value among rows
-  with a smaller sequence number, in fixed-size blocks of the sequence.
+  with a smaller sequence number, in fixed-size blocks of the sequence and
+  blocks of blocks.
 """
 
 from __future__ import annotations
@@ -67,28 +68,35 @@ def with_prior_max(
     seq: str = "seq",
     name: str = "prior_max",
     block_rows: int = 1 << 16,
+    levels: int = 2,
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among rows with a smaller ``seq`` (NULL for the first).
 
     ``seq`` must be unique. Rows are cut into blocks of ``block_rows``
     consecutive sequence numbers: within a block a running maximum (one task
-    per block, at most ``block_rows`` rows), across blocks a running maximum
-    of the block maxima (one row per block).
+    per block, at most ``block_rows`` rows); across blocks the same method is
+    applied to the block maxima, ``levels`` deep, so the last single-task step
+    sees only ``rows / block_rows ** levels`` rows.
     """
-    blocked = df.withColumn("_block", F.floor(F.col(seq) / F.lit(block_rows)))
+    block = f"_block{levels}"
+    inner = f"_in_block{levels}"
+    before = f"_before{levels}"
+    top = f"_bmax{levels}"
+    blocked = df.withColumn(block, F.floor(F.col(seq) / F.lit(block_rows)))
     within = blocked.withColumn(
-        "_in_block",
-        F.max(value).over(
-            Window.partitionBy("_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_bmax"))
-    before = block_max.select(
-        "_block",
-        F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        inner,
+        F.max(value).over(Window.partitionBy(block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)),
     )
+    block_max = blocked.groupBy(block).agg(F.max(value).alias(top))
+    if levels > 1:
+        prior = with_prior_max(block_max, top, block, before, block_rows, levels - 1).select(block, before)
+    else:
+        prior = block_max.select(
+            block,
+            F.max(top).over(Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)).alias(before),
+        )
     return (
-        within.join(before, "_block")
-        .withColumn(name, F.greatest(F.col("_in_block"), F.col("_before")))
-        .drop("_block", "_in_block", "_before")
+        within.join(prior, block)
+        .withColumn(name, F.greatest(F.col(inner), F.col(before)))
+        .drop(block, inner, before)
     )

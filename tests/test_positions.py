@@ -24,8 +24,17 @@ def test_prior_max_over_blocks(spark):
     seqs = rnd.sample(range(10_000), 300)
     rows = [(s, rnd.randint(0, 1000)) for s in seqs]
     df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r.seq: r.prior_max for r in with_prior_max(df, "v", block_rows=64).collect()}
+    got = {r.seq: r.prior_max for r in with_prior_max(df, "v", block_rows=8, levels=3).collect()}
     best = None
     for s, v in sorted(rows):
         assert got[s] == best
         best = v if best is None else max(best, v)
+
+
+def test_prior_max_levels_agree(spark):
+    rnd = random.Random(4)
+    rows = [(s, rnd.randint(0, 50) if rnd.random() > 0.1 else None) for s in rnd.sample(range(5000), 400)]
+    df = spark.createDataFrame(rows, "seq long, v long")
+    one = {r.seq: r.prior_max for r in with_prior_max(df, "v", block_rows=16, levels=1).collect()}
+    three = {r.seq: r.prior_max for r in with_prior_max(df, "v", block_rows=4, levels=3).collect()}
+    assert one == three
