@@ -60,3 +60,13 @@ def test_ingested_table_feeds_the_window_streams(spark, tmp_path):
     summaries = spark.read.parquet(out)
     assert summaries.count() > 0
     assert {r.city for r in summaries.collect()} == {"Oslo"}
+
+
+def test_empty_topic_gives_an_empty_table(spark, tmp_path):
+    from meteoflow.plans.streams import ingest_weather_stream
+
+    data = tmp_path / "data"
+    empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+    empty.write.parquet(str(data / "weather_messages.parquet"))
+    out = ingest_weather_stream(spark, str(data))
+    assert out.count() == 0 and out.columns[:2] == ["partition", "offset"]
