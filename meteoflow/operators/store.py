@@ -13,12 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow.functions.time import utc_date
-from meteoflow.schema import READINGS_COLUMNS
+from meteoflow.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from meteoflow.sources.filesystem import path_exists
 
 KEY = ("city", "timestamp")
+# Stored columns; ``event_date`` is the partition folder. An explicit schema
+# lets an empty store (no data files yet) be read.
+STORE_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
         .withColumn("event_date", utc_date(F.col("timestamp")))
     )
     if path_exists(spark, store_path):
-        current = spark.read.parquet(store_path).select(*READINGS_COLUMNS, "event_date")
+        current = spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*READINGS_COLUMNS, "event_date")
         touched = incoming.select("event_date").distinct()
         affected = current.join(touched, "event_date", "left_semi")
         candidates = affected.unionByName(incoming)
@@ -58,7 +62,8 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
         .parquet(staging_path)
     )
     (
-        spark.read.parquet(staging_path)
+        spark.read.schema(STORE_SCHEMA)
+        .parquet(staging_path)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
@@ -67,4 +72,4 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*READINGS_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*READINGS_COLUMNS)

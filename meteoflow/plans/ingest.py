@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoflow.operators import ingest as I
 from meteoflow.session import scratch_path, use_utc
 from meteoflow.sources.messages import write_records
-from meteoflow.sources.observations import read_observations, write_observations
+from meteoflow.sources.observations import with_event_date, write_observations
 from meteoflow.sources.tables import read_message_table, read_responses
 
 
@@ -29,10 +29,10 @@ def publish_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-parse every topic record and overwrite the observation table (by event date); returns it."""
     use_utc(spark)
-    parsed = I.parse_messages(read_message_table(spark, data_dir))
+    parsed = with_event_date(I.parse_messages(read_message_table(spark, data_dir)))
     out = scratch_path(spark, "observations")
     write_observations(parsed, out)
-    return read_observations(spark, out).select(*I.OBSERVATION_OUTPUT)
+    return spark.read.schema(parsed.schema).parquet(out).select(*I.OBSERVATION_OUTPUT)
 
 
 def ingest_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
