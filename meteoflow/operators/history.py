@@ -134,12 +134,25 @@ def suitability_matrix(hourly: DataFrame, cities: Sequence[str]) -> DataFrame:
     return hourly.groupBy("hour").pivot("city", list(cities)).agg(F.first("avg_travel_score")).orderBy("hour")
 
 
+def rounded_mean(c: str, digits: int) -> Column:
+    """Aggregate: the mean of ``c`` rounded half-even to ``digits`` decimals, computed exactly.
+
+    Values (decimal text in the export) are summed as decimals, so the sum does
+    not depend on the order rows are added in, and a mean lying exactly on a
+    rounding midpoint rounds to even on every run and partitioning. Exact for
+    inputs with up to six decimals.
+    """
+    total = F.sum(F.col(c).cast("decimal(20,6)"))
+    n = F.count(c).cast("decimal(20,0)")
+    return F.bround(total / n, digits).cast("double")
+
+
 def _means(clean: DataFrame, digits: int) -> list[Column]:
     return [
-        round_half_even(F.avg("temperature"), digits).alias("avg_temp"),
-        round_half_even(F.avg("humidity"), digits).alias("avg_humidity"),
-        round_half_even(F.avg("wind_speed"), digits).alias("avg_wind"),
-        round_half_even(F.avg("visibility"), digits).alias("avg_visibility"),
+        rounded_mean("temperature", digits).alias("avg_temp"),
+        rounded_mean("humidity", digits).alias("avg_humidity"),
+        rounded_mean("wind_speed", digits).alias("avg_wind"),
+        rounded_mean("visibility", digits).alias("avg_visibility"),
     ]
 
 
@@ -209,11 +222,11 @@ def city_volatility(clean: DataFrame) -> DataFrame:
         return round_half_even(c, 2)
 
     return clean.groupBy("city").agg(
-        r(F.avg("temperature")).alias("avg_temp"),
+        rounded_mean("temperature", 2).alias("avg_temp"),
         r(F.stddev_samp("temperature")).alias("temp_volatility"),
-        r(F.avg("humidity")).alias("avg_humidity"),
+        rounded_mean("humidity", 2).alias("avg_humidity"),
         r(F.stddev_samp("humidity")).alias("humidity_volatility"),
-        r(F.avg("wind_speed")).alias("avg_wind"),
+        rounded_mean("wind_speed", 2).alias("avg_wind"),
         r(F.stddev_samp("wind_speed")).alias("wind_volatility"),
         F.count(F.lit(1)).alias("data_points"),
     )
@@ -291,8 +304,8 @@ def attach_clear_ratio(summary: DataFrame, ratios: DataFrame) -> DataFrame:
 def marketing_summary(clean: DataFrame) -> DataFrame:
     """Per-place mean temperature and humidity (1 decimal) and observation count."""
     return clean.groupBy("city").agg(
-        round_half_even(F.avg("temperature"), 1).alias("avg_temp"),
-        round_half_even(F.avg("humidity"), 1).alias("avg_humidity"),
+        rounded_mean("temperature", 1).alias("avg_temp"),
+        rounded_mean("humidity", 1).alias("avg_humidity"),
         F.count(F.lit(1)).alias("total_observations"),
     )
 
@@ -304,8 +317,8 @@ def marketing_opportunity(clean: DataFrame, rules: PromotionRules = PromotionRul
     the lookup join of ``attach_clear_ratio`` is not needed here.
     """
     summary = clean.groupBy("city").agg(
-        round_half_even(F.avg("temperature"), 1).alias("avg_temp"),
-        round_half_even(F.avg("humidity"), 1).alias("avg_humidity"),
+        rounded_mean("temperature", 1).alias("avg_temp"),
+        rounded_mean("humidity", 1).alias("avg_humidity"),
         F.count(F.lit(1)).alias("total_observations"),
         clear_ratio_column().alias("clear_weather_ratio"),
     )

@@ -24,10 +24,10 @@ clean AS (
 ),
 profile AS (
   SELECT city,
-         round_even(avg(temperature) * 10.0, 0) / 10.0 AS avg_temp,
-         round_even(avg(humidity) * 10.0, 0) / 10.0 AS avg_humidity,
-         round_even(avg(wind_speed) * 10.0, 0) / 10.0 AS avg_wind,
-         round_even(avg(visibility) * 10.0, 0) / 10.0 AS avg_visibility
+         CAST((((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(temperature))) + (100000 * count(temperature))) % (100000 * count(temperature)))) // (100000 * count(temperature))) + (CASE WHEN 2 * ((((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(temperature))) + (100000 * count(temperature))) % (100000 * count(temperature))) > (100000 * count(temperature)) THEN 1 WHEN 2 * ((((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(temperature))) + (100000 * count(temperature))) % (100000 * count(temperature))) = (100000 * count(temperature)) AND (((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(temperature AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(temperature))) + (100000 * count(temperature))) % (100000 * count(temperature)))) // (100000 * count(temperature))) % 2 <> 0 THEN 1 ELSE 0 END) AS DOUBLE) / 10.0 AS avg_temp,
+         CAST((((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(humidity))) + (100000 * count(humidity))) % (100000 * count(humidity)))) // (100000 * count(humidity))) + (CASE WHEN 2 * ((((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(humidity))) + (100000 * count(humidity))) % (100000 * count(humidity))) > (100000 * count(humidity)) THEN 1 WHEN 2 * ((((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(humidity))) + (100000 * count(humidity))) % (100000 * count(humidity))) = (100000 * count(humidity)) AND (((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(humidity AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(humidity))) + (100000 * count(humidity))) % (100000 * count(humidity)))) // (100000 * count(humidity))) % 2 <> 0 THEN 1 ELSE 0 END) AS DOUBLE) / 10.0 AS avg_humidity,
+         CAST((((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(wind_speed))) + (100000 * count(wind_speed))) % (100000 * count(wind_speed)))) // (100000 * count(wind_speed))) + (CASE WHEN 2 * ((((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(wind_speed))) + (100000 * count(wind_speed))) % (100000 * count(wind_speed))) > (100000 * count(wind_speed)) THEN 1 WHEN 2 * ((((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(wind_speed))) + (100000 * count(wind_speed))) % (100000 * count(wind_speed))) = (100000 * count(wind_speed)) AND (((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(wind_speed AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(wind_speed))) + (100000 * count(wind_speed))) % (100000 * count(wind_speed)))) // (100000 * count(wind_speed))) % 2 <> 0 THEN 1 ELSE 0 END) AS DOUBLE) / 10.0 AS avg_wind,
+         CAST((((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(visibility))) + (100000 * count(visibility))) % (100000 * count(visibility)))) // (100000 * count(visibility))) + (CASE WHEN 2 * ((((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(visibility))) + (100000 * count(visibility))) % (100000 * count(visibility))) > (100000 * count(visibility)) THEN 1 WHEN 2 * ((((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(visibility))) + (100000 * count(visibility))) % (100000 * count(visibility))) = (100000 * count(visibility)) AND (((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) - ((((CAST(sum(CAST(visibility AS DECIMAL(18, 6))) * 1000000 AS HUGEINT)) % (100000 * count(visibility))) + (100000 * count(visibility))) % (100000 * count(visibility)))) // (100000 * count(visibility))) % 2 <> 0 THEN 1 ELSE 0 END) AS DOUBLE) / 10.0 AS avg_visibility
   FROM clean GROUP BY city
 )
 SELECT * FROM profile
