@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import bpe, chat, simple8b, slackpack
+from meteoflow.llm import anchors, bpe, chat, linefreq, simple8b, slackpack
 from meteoflow.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -99,3 +99,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = slackpack.pack_documents(docs, "doc_id", "text", vocabulary(BYTE_VOCABULARY), end_id=0, size=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure all documents, and judge them by the lines that many documents of their source repeat."""
+    judged = linefreq.judge_documents(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.size("boilerplate").alias("n_boilerplate_lines"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated windows of 35 words from all documents; counts, and a digest of the words kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = anchors.remove_repeats(docs, "text", window=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select(F.col("row.c0").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
