@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8 << 20
-COUNTS = "chunk long, keys binary, counts binary"
+COUNTS = "chunk long, keys binary, counts binary, first long"
 
 KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -33,10 +33,10 @@ def in_chunks(docs: DataFrame, text: str, chunks: int) -> DataFrame:
 
     The chunk follows from the row's content, so a task that is run again gets the same rows.
     """
-    others = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text]
-    row = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("c0"))
+    others = [docs[c] for c in docs.columns if c != text]
+    row = F.struct(*(c.alias(f"c{i}") for i, c in enumerate(others or [F.lit(None).cast("int")])))
     return docs.select(
-        F.pmod(F.xxhash64(docs[text], *(docs[c] for c in docs.columns if c != text)), F.lit(chunks)).alias("chunk"),
+        F.pmod(F.xxhash64(docs[text], *others), F.lit(chunks)).alias("chunk"),
         docs[text].alias("text"),
         row.alias("row"),
     )
@@ -72,6 +72,8 @@ def _send(chunk: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> Ite
 def total_counts(chunks: DataFrame, keys_of: KeysOf, buckets: int, least: int = 1, also: DataFrame | None = None) -> DataFrame:
     """For every chunk, its keys whose total over all chunks is ``least`` or more, and these totals.
 
+    ``first`` counts the keys that no earlier row has, so its sum is the number of distinct keys.
+
     ``keys_of`` gives a chunk's keys, which may repeat, and their counts. With ``also``, an
     earlier result for the same chunks, it takes that result's keys and counts as well.
     """
@@ -93,14 +95,17 @@ def total_counts(chunks: DataFrame, keys_of: KeysOf, buckets: int, least: int =
         counts = [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in table["counts"]]
         known, totals = summed(np.concatenate(keys), np.concatenate(counts))
         known, totals = known[totals >= least], totals[totals >= least]
-        out: list[list] = [[], [], []]
+        out: list[list] = [[], [], [], []]
+        fresh = np.ones(len(known), bool)
         for chunk, own in zip(table["chunk"].to_pylist(), keys, strict=True):
             at = np.searchsorted(known, own)
             at = at[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == own)] if len(known) else at[:0]
             if len(at):
-                for column, value in zip(out, (chunk, known[at].tobytes(), totals[at].tobytes()), strict=True):
+                for column, value in zip(out, (chunk, known[at].tobytes(), totals[at].tobytes(), int(fresh[at].sum())), strict=True):
                     column.append(value)
-        return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["chunk", "keys", "counts"])
+                fresh[at] = False
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.int64()]
+        return pa.table([pa.array(c, t) for c, t in zip(out, types, strict=True)], ["chunk", "keys", "counts", "first"])
 
     if also is None:
         keyed = chunks.groupBy("chunk").applyInArrow(alone, sent)

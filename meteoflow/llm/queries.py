@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import anchors, bpe, chat, linefreq, simple8b, slackpack
+from meteoflow.llm import anchors, bpe, chat, lattice, linefreq, simple8b, slackpack
 from meteoflow.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(key: str, parts: int):
+    """One of so many parts of the rows, by the CRC-32 of the key as text: not to learn from."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts == 0
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each one as read back from its examples."""
     examples = chat.format_conversations(turns)
@@ -114,3 +120,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = anchors.remove_repeats(docs, "text", window=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select(F.col("row.c0").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by the piece lattice, learning from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out("doc_id", 10)).alias("learn"))
+    scored = lattice.score_documents(docs, "text", "learn", vocabulary(PIECE_VOCABULARY))
+    scores = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select(F.col("row.c0").alias("doc_id"), (~F.col("row.c1")).alias("held_out"), *scores)

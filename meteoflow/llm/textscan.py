@@ -20,16 +20,28 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 _BASE = 0x9E3779B97F4A7C15
 _VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return _SPACE[data]
 
 
+def value_of(data: np.ndarray) -> np.ndarray:
+    """The 64-bit value that each byte has in fingerprints."""
+    return _VALUE[data]
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, modulo 2 ** 64."""
     if len(_powers.get("up", ())) < n:
@@ -91,7 +103,7 @@ class Texts:
         opens[1:] &= space[:-1] | edge[1:-1]
         closes[:-1] &= space[1:] | edge[1:-1]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        sums = prefix_sums(_VALUE[data])
+        sums = prefix_sums(value_of(data))
         return Words(start, end, span_hashes(sums, start, end), np.searchsorted(start, self.offsets), sums)
 
 
