@@ -1,0 +1,44 @@
+"""Connected components of a graph given as links, by star contraction.
+
+Every step ties each node's neighbours to the smallest of them, first among the
+larger and then among the smaller ones, until each component is one star around
+its smallest node. Steps are joins and minima, so no component is ever held
+whole, and each is written to shared storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meteoflow.session import scratch_path
+
+
+def _larger(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _smaller(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    near = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return near.union(least.select("a", F.col("m").alias("b")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``component``, its smallest node, of links (a, b) between long ids.
+
+    Nodes that are the smallest of their component aren't listed, nor are links of a node to itself.
+    """
+    spark = links.sparkSession
+    edges, before = links.toDF("a", "b"), None
+    while True:
+        path = scratch_path(spark, "stars")
+        _smaller(_larger(edges)).filter("a != b").distinct().write.parquet(path)
+        edges = spark.read.parquet(path)
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.toDF("node", "component")
+        before = now

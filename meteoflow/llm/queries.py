@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import anchors, bpe, chat, lattice, linefreq, simple8b, slackpack
+from meteoflow.llm import anchors, bpe, chat, lattice, linefreq, probminhash, simple8b, slackpack
 from meteoflow.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -128,3 +128,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = lattice.score_documents(docs, "text", "learn", vocabulary(PIECE_VOCABULARY))
     scores = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scored.select(F.col("row.c0").alias("doc_id"), (~F.col("row.c1")).alias("held_out"), *scores)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
+    classes = probminhash.near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return classes.select("doc_id", "class_id", "keep")
