@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import anchors, bpe, chat, lattice, linefreq, probminhash, simple8b, slackpack
+from meteoflow.llm import anchors, bitslice, bpe, chat, lattice, linefreq, probminhash, simple8b, slackpack, toxicity
 from meteoflow.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -134,3 +134,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
     classes = probminhash.near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return classes.select("doc_id", "class_id", "keep")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return bitslice.top_k(vectors, vectors.filter("vec_id % 50 = 0"), "vec_id", "embedding", k=5)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id", 5))
+    channel = toxicity.Channel(toxicity.character_trigrams(docs, "text"))
+    words = toxicity.learn_toxic_words(docs, labels, "doc_id", "text", "toxic", channel)
+    scored = toxicity.score_toxicity(docs, "text", words, channel)
+    return scored.select(F.col("row.c0").alias("doc_id"), F.col("toxicity").alias("score")).select(
+        "doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
