@@ -57,6 +57,7 @@ class Channel:
     def __init__(self, trigrams: np.ndarray) -> None:
         self.trigrams = trigrams
         counts = trigrams.reshape(_CLASSES, _CLASSES, _CLASSES) + 0.1
+        counts[0, 0] = counts[:, 0].sum(axis=0)
         self.log = np.log(counts / counts.sum(axis=2, keepdims=True)).tolist()
         self.read = lru_cache(maxsize=50_000)(self._read)
 
