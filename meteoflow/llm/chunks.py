@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.rows import other_columns
+
 CHUNK_BYTES = 8 << 20
 COUNTS = "chunk long, keys binary, counts binary, first long"
 
@@ -33,13 +35,8 @@ def in_chunks(docs: DataFrame, text: str, chunks: int) -> DataFrame:
 
     The chunk follows from the row's content, so a task that is run again gets the same rows.
     """
-    others = [docs[c] for c in docs.columns if c != text]
-    row = F.struct(*(c.alias(f"c{i}") for i, c in enumerate(others or [F.lit(None).cast("int")])))
-    return docs.select(
-        F.pmod(F.xxhash64(docs[text], *others), F.lit(chunks)).alias("chunk"),
-        docs[text].alias("text"),
-        row.alias("row"),
-    )
+    content = F.xxhash64(*(docs[c] for c in docs.columns))
+    return docs.select(F.pmod(content, F.lit(chunks)).alias("chunk"), docs[text].alias("text"), other_columns(docs, text))
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.rows import row_key
 from meteoflow.llm.textscan import Texts, mix, prefix_sums, span_hashes, text_slices, window_hashes
 from meteoflow.session import scratch_path
 
@@ -121,7 +122,7 @@ def measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray
 
 def _measured(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     """One row per document: measures, sketch and lines, without its text."""
-    types = f"key {docs.schema[key].dataType.simpleString()}, host string, digest long, {MEASURES}, sketch long"
+    types = f"key {docs.schema[key].dataType.simpleString()}, host string, row_key long, {MEASURES}, sketch long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,13 +132,13 @@ def _measured(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
                 columns = [pa.array(number, pa.int32()), pa.array(line), pa.array(words, pa.int32()), pa.array(first)]
                 parts = pa.StructArray.from_arrays(columns, ["number", "line", "words", "first"])
                 lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), parts)
-                names = ["key", "host", "digest", *(m.split()[0] for m in MEASURES.split(", ")), "sketch", "lines"]
+                names = ["key", "host", "row_key", *(m.split()[0] for m in MEASURES.split(", ")), "sketch", "lines"]
                 yield pa.record_batch([*kept, *map(pa.array, measures), pa.array(sketch), lists], names)
 
     rows = docs.select(
         docs[key].alias("key"),
         F.coalesce(docs[host].cast("string"), F.lit("")).alias("host"),
-        F.xxhash64(docs[text]).alias("digest"),
+        row_key(docs, key, text),
         docs[text].alias("text"),
     )
     return rows.mapInArrow(run, f"{types}, lines array<struct<number: int, line: long, words: int, first: boolean>>")
@@ -146,7 +147,7 @@ def _measured(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
 def judge_documents(docs: DataFrame, key: str, text: str, host: str, limits: LineLimits = LineLimits()) -> DataFrame:
     """Measure every document and judge it by its host's repeated lines.
 
-    Columns: ``key``; ``digest`` (xxhash64 of the text, to tell rows of one key apart); the measures
+    Columns: ``key``; ``row_key``, which names the row; the measures
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``; ``base_failed``;
     ``boilerplate`` (numbers of the lines to remove, from 0); ``kept``.
 
@@ -156,9 +157,9 @@ def judge_documents(docs: DataFrame, key: str, text: str, host: str, limits: Lin
     spark = docs.sparkSession
     path = scratch_path(spark, "line_measures")
     _measured(docs, key, text, host).write.parquet(path)
-    measured = spark.read.parquet(path).withColumn("row", F.struct("key", "digest"))
+    measured = spark.read.parquet(path)
 
-    lines = measured.select("row", "host", "sketch", F.explode("lines").alias("l")).select("row", "host", "sketch", "l.*")
+    lines = measured.select("row_key", "host", "sketch", F.explode("lines").alias("l")).select("row_key", "host", "sketch", "l.*")
     # First per sketch, so that a line with very many documents is summed before it moves.
     by_sketch = lines.filter("first").groupBy("host", "line", "sketch").agg(F.count(F.lit(1)).alias("documents"))
     per_line = by_sketch.groupBy("host", "line").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("sketches"))
@@ -170,15 +171,15 @@ def judge_documents(docs: DataFrame, key: str, text: str, host: str, limits: Lin
         .select("host", "line")
     )
     # A set, since rows that repeat a document bring its lines again.
-    removed = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row").agg(F.collect_set(F.struct("number", "words")).alias("gone"))
-    judged = measured.join(removed, "row", "left")
+    removed = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row_key").agg(F.collect_set(F.struct("number", "words")).alias("gone"))
+    judged = measured.join(removed, "row_key", "left")
     failed = (F.col("n_words") < limits.words) | (F.col("n_repeat_words") > limits.repeated * F.col("n_words"))
     gone = F.coalesce("gone", F.array().cast("array<struct<number: int, words: int>>"))
     lost = F.aggregate(gone, F.lit(0), lambda n, x: n + x["words"])
     depleted = F.col("n_words") - lost < limits.remaining * F.col("n_words")
     return judged.select(
         F.col("key").alias(key),
-        "digest",
+        "row_key",
         *(m.split()[0] for m in MEASURES.split(", ")),
         failed.alias("base_failed"),
         F.sort_array(F.transform(gone, lambda x: x["number"])).alias("boilerplate"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.linefreq import measure
+from meteoflow.llm.rows import other_columns
 from meteoflow.llm.textscan import Texts, Words, fold_case, span_hashes, text_slices
 
 # Letters that a character may stand for.
@@ -254,17 +255,16 @@ def learn_toxic_words(
 def score_toxicity(docs: DataFrame, text: str, words: ToxicWords, channel: Channel) -> DataFrame:
     """Score every whole text from 0 to 1.
 
-    Columns: ``row``, a struct of all columns of ``docs`` in their order (c0, c1, ...), and
-    ``toxicity``. NULL and empty texts have no evidence and get the lowest score. Repeated
+    Columns: ``row``, a struct of the other columns of ``docs`` in their order (c0, c1, ...);
+    ``text``; and ``toxicity``. NULL and empty texts have no evidence and get the lowest score. Repeated
     rows are scored each.
     """
-    row = F.struct(*(docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)))
-    rows = docs.select(row.alias("row"), docs[text].alias("text"))
+    rows = docs.select(other_columns(docs, text), docs[text].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in text_slices(batch.column(1)):
                 scores = words.score(words.evidence(*read_words(t, channel), len(t)))
-                yield pa.record_batch([batch.column(0).slice(t.row, len(t)), pa.array(scores)], ["row", "toxicity"])
+                yield pa.record_batch([*batch.slice(t.row, len(t)).columns, pa.array(scores)], ["row", "text", "toxicity"])
 
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, toxicity double")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, text string, toxicity double")
