@@ -6,6 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json(text: Column) -> Column:
+    """True when the whole text is one valid JSON value, of any size; NULL counts as invalid.
+
+    The text is placed in an array of one and in an array of two: text that
+    closes the array early or holds several values fails one of the counts.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
 def primary_condition(weather: Column, field: str) -> Column:
     """A field of the first element of the ``weather`` array; later elements are ignored.
 

@@ -10,9 +10,14 @@ def number_text(x: Column) -> Column:
     """A number as text, NULL as empty text.
 
     Doubles print in shortest round-trip form with at least one fractional
-    digit (``22.0``, ``3.45``); integers print plainly.
+    digit (``22.0``, ``0.0005``); integers print plainly. Only magnitudes that
+    no 38-digit decimal holds keep an exponent.
     """
-    return F.coalesce(x.cast("string"), F.lit(""))
+    text = x.cast("string")
+    small, large = (text.try_cast(f"decimal(38,{n})").cast("string") for n in (37, 17))
+    plain = F.regexp_replace(F.when(text.contains("E-"), small).otherwise(large), r"(\.\d+?)0+$", "$1")
+    exact = text.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (plain.cast("double") == text.cast("double"))
+    return F.coalesce(F.when(exact, plain), text, F.lit(""))
 
 
 def percent_label(points: Column) -> Column:

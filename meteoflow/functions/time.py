@@ -11,17 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 READABLE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Unix seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the times that the calendar covers.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def in_calendar(epoch: Column) -> Column:
+    """Unix seconds, or NULL outside the years 1 to 9999 (for example milliseconds taken for seconds)."""
+    return F.when(epoch.between(FIRST_SECOND, LAST_SECOND), epoch)
 
 
 def event_time(epoch_seconds: Column | str = "timestamp") -> Column:
-    """Unix seconds as a timestamp (an instant, independent of zone)."""
-    return F.timestamp_seconds(F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds)
+    """Unix seconds as a timestamp (an instant, independent of zone); NULL outside the calendar."""
+    return F.timestamp_seconds(in_calendar(F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds))
 
 
 def readable_time(epoch_seconds: Column | str = "timestamp") -> Column:
     """Unix seconds as ``yyyy-MM-dd HH:mm:ss`` text."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.from_unixtime(c, READABLE_FORMAT)
+    return F.from_unixtime(in_calendar(c), READABLE_FORMAT)
 
 
 def parse_time(text: Column | str, fmt: str = READABLE_FORMAT) -> Column:
@@ -60,4 +67,4 @@ def floor_time(ts: Column | str, minutes: int) -> Column:
 
 def utc_date(epoch: Column) -> Column:
     """UTC calendar date of Unix seconds."""
-    return F.date_from_unix_date(F.floor(epoch / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(in_calendar(epoch) / 86400).cast("int"))

@@ -125,13 +125,29 @@ def best_travel_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
+def column_labels(cities: Sequence[str], taken: Sequence[str] = ("hour",)) -> list[str]:
+    """One column name per place: its name, numbered if an earlier one differs only in case.
+
+    Column names ignore case, so ``Bali`` and ``bali`` become ``Bali`` and ``bali (2)``.
+    """
+    used, labels = {t.lower() for t in taken}, []
+    for city in cities:
+        label, number = city, 2
+        while label.lower() in used:
+            label, number = f"{city} ({number})", number + 1
+        used.add(label.lower())
+        labels.append(label)
+    return labels
+
+
 def suitability_matrix(hourly: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """Pivot hourly suitability to one row per hour and one column per place.
+    """Pivot hourly suitability to one row per hour and one column per place (see ``column_labels``).
 
     The place list is required: the output grows one column per place, so
     the caller decides which places to lay side by side. Unobserved cells are NULL.
     """
-    return hourly.groupBy("hour").pivot("city", list(cities)).agg(F.first("avg_travel_score")).orderBy("hour")
+    wide = hourly.groupBy("hour").pivot("city", list(cities)).agg(F.first("avg_travel_score"))
+    return wide.orderBy("hour").toDF("hour", *column_labels(cities))
 
 
 def rounded_mean(c: str, digits: int) -> Column:
@@ -140,9 +156,9 @@ def rounded_mean(c: str, digits: int) -> Column:
     Values (decimal text in the export) are summed as decimals, so the sum does
     not depend on the order rows are added in, and a mean lying exactly on a
     rounding midpoint rounds to even on every run and partitioning. Exact for
-    inputs with up to six decimals.
+    inputs with up to twelve decimals.
     """
-    total = F.sum(F.col(c).cast("decimal(20,6)"))
+    total = F.sum(F.col(c).cast("decimal(28,12)"))
     n = F.count(c).cast("decimal(20,0)")
     return F.bround(total / n, digits).cast("double")
 

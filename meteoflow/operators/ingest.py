@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.payload import primary_condition
+from meteoflow.functions.payload import is_json, primary_condition
 from meteoflow.functions.time import event_time, readable_time
 from meteoflow.schema import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA
 
@@ -19,7 +19,7 @@ from meteoflow.schema import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA
 def usable_body(body: Column | str = "body") -> Column:
     """True when the text is a JSON object with at least one field."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.size(F.json_object_keys(b)) > 0, F.lit(False))
+    return is_json(b) & F.coalesce(F.size(F.json_object_keys(b)) > 0, F.lit(False))
 
 
 def accept_responses(responses: DataFrame) -> DataFrame:
@@ -40,11 +40,8 @@ def to_records(accepted: DataFrame) -> DataFrame:
     document's top-level ``name`` when that is text (the returned place name),
     so a keyed topic keeps each place's readings in one partition.
     """
-    doc = F.try_parse_json(F.col("body"))
-    name = F.try_variant_get(doc, "$.name", "variant")
-    key = F.when(
-        F.schema_of_variant(name) == "STRING", F.try_variant_get(doc, "$.name", "string")
-    )
+    name = F.from_json(F.col("body"), "name variant")["name"]
+    key = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
     return accepted.select(
         "response_id",
         F.encode(key, "UTF-8").alias("key"),
@@ -57,10 +54,10 @@ def payload_column(text: Column) -> Column:
 
     ``from_json`` alone keeps the fields it read before a truncation point;
     a truncated document must not pass for a reading, so validity is checked
-    on the whole text first.
+    on the whole text first. Quoted words such as "NaN" are no numbers.
     """
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(F.try_parse_json(text).isNotNull(), parsed)
+    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    return F.when(is_json(text), parsed)
 
 
 def parse_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -119,16 +116,17 @@ def validation_report(messages: DataFrame, future_tolerance_seconds: int = 86400
 
     Re-sent copies are counted with two aggregations rather than a window over
     each value, so a value repeated millions of times is reduced map-side
-    instead of landing whole in one task.
+    instead of landing whole in one task. Values are compared by their SHA-256,
+    so their text is never shuffled.
     """
     text = F.col("value").cast("string")
     recs = messages.select(
-        "value",
+        F.sha2("value", 256).alias("value"),
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         F.to_date(F.col("timestamp")).alias("record_date"),
-        F.try_parse_json(text).isNotNull().alias("valid"),
+        is_json(text).alias("valid"),
         payload_column(text).alias("p"),
     )
     weather_n = F.coalesce(F.size(F.col("p")["weather"]), F.lit(0))

@@ -10,6 +10,8 @@ from a join or subquery would not be pushed into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,17 +30,17 @@ def latest_epoch(readings: DataFrame) -> int | None:
     """Greatest reading time (Unix seconds) over all places; None when no row has a time.
 
     On a table partitioned by ``event_date`` (the UTC date of the reading) the
-    newest reading lies in the newest date folder, so the newest date is found
-    first and only that folder's time column is read.
+    newest reading lies in the newest date folder. Its name tells the date, so
+    only that folder's time column is read; all are, if it holds no reading.
     """
-    rows = readings
+    newest = F.max("timestamp").alias("t")
     if "event_date" in readings.columns:
-        day = readings.agg(F.max("event_date").alias("d")).first()["d"]
-        if day is None:
-            return None
-        rows = readings.where(F.col("event_date") == F.lit(day))
-    row = rows.agg(F.max("timestamp").alias("t")).first()
-    return None if row is None else row["t"]
+        days = {d for f in readings.inputFiles() for d in re.findall(r"/event_date=(\d{4}-\d\d-\d\d)/", f)}
+        if days:
+            latest = readings.where(F.col("event_date") == F.lit(max(days)).cast("date")).agg(newest).first()["t"]
+            if latest is not None:
+                return latest
+    return readings.agg(newest).first()["t"]
 
 
 def window_anchor(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:

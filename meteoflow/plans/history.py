@@ -24,7 +24,7 @@ def clean_history_csv(spark: SparkSession, csv_path: str, output_path: str) -> D
     cleaned table that the historical reports read. Returns the written table.
     """
     use_utc(spark)
-    H.clean_history(read_history_csv(spark, csv_path)).write.mode("overwrite").parquet(output_path)
+    H.clean_history(read_history_csv(spark, csv_path, multi_line=True)).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -75,9 +75,12 @@ def suitability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The place list is the distinct places of the cleaned history, fetched
     first (one name per place) because the column set must be known to plan
-    the pivot.
+    the pivot. The hourly means are written once and read for both. For very
+    many places, ``hourly_suitability`` holds the same figures as rows.
     """
-    hourly = H.hourly_suitability(_clean(spark, data_dir))
+    path = scratch_path(spark, "hourly_suitability")
+    H.hourly_suitability(_clean(spark, data_dir)).write.parquet(path)
+    hourly = spark.read.parquet(path)
     cities = [r["city"] for r in hourly.select("city").distinct().orderBy("city").collect()]
     return H.suitability_matrix(hourly, cities)
 
@@ -142,7 +145,7 @@ def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out = scratch_path(spark, "history_csv")
     write_history_csv(H.history_export_rows(read_readings(spark, data_dir)), out)
-    return read_history_csv(spark, out)
+    return read_history_csv(spark, out, multi_line=True)
 
 
 JOBS = (

@@ -11,7 +11,7 @@ from meteoflow.sources.tables import read_readings
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_readings(spark, data_dir)
+    return read_readings(spark, data_dir, with_date=True)
 
 
 def window_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def window_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings of the latest 15-minute map window, both ends included."""
-    return L.snapshot_window_rows(_readings(spark, data_dir))
+    return L.snapshot_window_rows(_readings(spark, data_dir)).drop("event_date")
 
 
 def trailing_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings of the trailing 30-minute scoring window, end excluded."""
-    return L.trailing_window_rows(_readings(spark, data_dir))
+    return L.trailing_window_rows(_readings(spark, data_dir)).drop("event_date")
 
 
 def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,17 @@ def read_history_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in HISTORY_TEXT_COLUMNS])
 
 
-def write_history_csv(df: DataFrame, path: str) -> None:
-    """Write text columns as a CSV folder with a header row (quotes doubled, spaces kept)."""
+def write_history_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+    """Write text columns as a CSV folder with a header row (quotes doubled, spaces kept).
+
+    A text may hold line breaks, and files with such texts can't be split for
+    reading, so no file has more than ``max_records_per_file`` rows.
+    """
     (
         df.select(*HISTORY_TEXT_COLUMNS)
         .write.mode("overwrite")
         .option("header", "true")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("escape", '"')

@@ -19,9 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table: one row per landed message."""
-    return read_table(spark, data_dir, "readings").select(*READINGS_COLUMNS)
+def read_readings(spark: SparkSession, data_dir: str, with_date: bool = False) -> DataFrame:
+    """The observation table: one row per landed message.
+
+    ``with_date`` keeps the ``event_date`` column of a table that is partitioned
+    by it, so that a query on recent windows reads only the folders it needs.
+    """
+    table = read_table(spark, data_dir, "readings")
+    dated = with_date and "event_date" in table.columns
+    return table.select(*READINGS_COLUMNS, *(["event_date"] if dated else []))
 
 
 def read_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
