@@ -69,7 +69,9 @@ def temperature_forecast(
     damping: float = 0.8,
     as_of: int | None = None,
 ) -> DataFrame:
-    """Hourly temperature forecasts for the next ``horizon_hours`` after each place's last hour.
+    """Hourly temperature forecasts for the next ``horizon_hours`` after the newest hour of all places.
+
+    A place that has been quiet is carried on from its own last hour to the same hours as the others.
 
     ``as_of`` (Unix seconds) ignores readings at or after it, for held-out
     evaluation. The diurnal profile comes from the live series, with history
@@ -115,13 +117,16 @@ def temperature_forecast(
         "level",
         F.col("level") - F.col("trend_per_hour") * F.col("_lx"),
     )
-    steps = fitted.withColumn("horizon_hours", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
+    newest = last.agg(F.max("_last").alias("_now"))
+    steps = (
+        fitted.crossJoin(F.broadcast(newest))
+        .withColumn("horizon_hours", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
+        .withColumn("_steps", (F.col("_now") - F.col("_last")) / HOUR + F.col("horizon_hours"))
+    )
     # Damped trend: step k adds slope * (phi + phi^2 + ... + phi^k).
     phi = F.lit(damping)
-    damp_sum = F.when(phi == 1, F.col("horizon_hours").cast("double")).otherwise(
-        phi * (F.lit(1.0) - F.pow(phi, F.col("horizon_hours"))) / (F.lit(1.0) - phi)
-    )
-    at = F.col("_last") + F.col("horizon_hours") * HOUR
+    damp_sum = F.when(phi == 1, F.col("_steps")).otherwise(phi * (F.lit(1.0) - F.pow(phi, F.col("_steps"))) / (F.lit(1.0) - phi))
+    at = F.col("_now") + F.col("horizon_hours") * HOUR
     out = (
         steps.withColumn("forecast_start", at)
         .withColumn("hod", hour_of_day(at))
@@ -130,7 +135,7 @@ def temperature_forecast(
     )
     return out.select(
         "city",
-        event_time("_last").alias("issued_for_hour"),
+        event_time("_now").alias("issued_for_hour"),
         event_time("forecast_start").alias("forecast_hour"),
         F.col("horizon_hours").cast("int").alias("horizon_hours"),
         (F.col("level") + F.col("trend_per_hour") * damp_sum + F.col("profile_offset")).alias("temperature_forecast"),
@@ -187,6 +192,9 @@ def severe_weather_forecast(
 ) -> DataFrame:
     """Probability that each place's next one and two windows end in severe weather.
 
+    "Next" is after the newest window of all places: the chain carries a quiet place's last
+    state over the windows it missed. A place without any transition takes the all-place rates.
+
     ``summaries`` are sliding window summaries (``window_end``, ``city``,
     ``condition_main``). A window's successor is the window of the same place
     that ends ``summary_minutes`` later; the pair is found with an equi-join
@@ -213,19 +221,29 @@ def severe_weather_forecast(
         F.try_divide(F.sum("_c_s"), F.sum("_from_c")).alias("_p_cs"),
     ).select(F.coalesce("_p_ss", F.lit(0.5)).alias("_p_ss"), F.coalesce("_p_cs", F.lit(0.0)).alias("_p_cs"))
     a = F.lit(prior_strength)
-    rates = per_city.crossJoin(F.broadcast(prior)).select(
+    latest = states.groupBy("city").agg(F.max_by("severe", "_end").alias("currently_severe"), F.max("_end").alias("_end"))
+    whole = latest.agg(F.max("_end").alias("_now")).crossJoin(prior)
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("_from_s", "_s_s", "_from_c", "_c_s")]
+    every = latest.join(per_city, "city", "left").select("city", "currently_severe", "_end", *counts)
+    rates = every.crossJoin(F.broadcast(whole)).select(
         "city",
+        "currently_severe",
+        "_end",
+        "_now",
         ((F.col("_s_s") + a * F.col("_p_ss")) / (F.col("_from_s") + a)).alias("p_stay_severe"),
         ((F.col("_c_s") + a * F.col("_p_cs")) / (F.col("_from_c") + a)).alias("p_become_severe"),
         (F.col("_from_s") + F.col("_from_c")).alias("transitions"),
     )
-    latest = states.groupBy("city").agg(F.max_by("severe", "_end").alias("currently_severe"), F.max("_end").alias("_end"))
-    p1 = F.when(F.col("currently_severe"), F.col("p_stay_severe")).otherwise(F.col("p_become_severe"))
-    out = latest.join(rates, "city", "left").withColumn("p1", p1)
+    # k windows after its last state a two-state chain is at its long-run share plus a rest that
+    # shrinks by the same factor in every window.
+    factor = F.col("p_stay_severe") - F.col("p_become_severe")
+    share = F.when(factor < 1, F.col("p_become_severe") / (F.lit(1.0) - factor)).otherwise(F.col("currently_severe").cast("double"))
+    ahead = F.ceil((F.col("_now") - F.col("_end")) / width) + 1
+    out = rates.withColumn("p1", share + (F.col("currently_severe").cast("double") - share) * F.pow(factor, ahead))
     p2 = F.col("p1") * F.col("p_stay_severe") + (F.lit(1.0) - F.col("p1")) * F.col("p_become_severe")
     return out.select(
         "city",
-        event_time("_end").alias("window_end"),
+        event_time("_now").alias("window_end"),
         "currently_severe",
         F.col("p1").alias("p_severe_next_window"),
         p2.alias("p_severe_window_after"),

@@ -1,10 +1,12 @@
 """An upserted observation store: one row per (place, reading time), latest landing wins.
 
 The store is Parquet partitioned by UTC ``event_date``. A merge reads only the
-date partitions the incoming batch touches (a semi-join on the partition
-column, pruned at run time), keeps the row with the greatest ``seq`` per key,
-stages the result under a fresh folder and swaps those partitions in with a
-dynamic partition overwrite. Keeping the greatest ``seq`` is associative and
+date partitions the incoming batch touches (their dates, one value per day, are
+fetched first and reach the scan as literals), keeps the row with the greatest
+``seq`` per key, stages the result under a fresh folder and swaps those
+partitions in with a dynamic partition overwrite. A swap that is cut short may
+leave dates without rows, so a journal beside the store names each staged
+result until it is in place, and the next merge first repeats what is open. Keeping the greatest ``seq`` is associative and
 idempotent, so the result does not depend on how rows are batched, and
 re-running a batch changes nothing.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 
 from meteoflow.functions.time import utc_date
 from meteoflow.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from meteoflow.sources.filesystem import path_exists
+from meteoflow.sources.filesystem import names_in, path_exists, write_text
 
 KEY = ("city", "timestamp")
 # Stored columns; ``event_date`` is the partition folder. An explicit schema
@@ -36,12 +38,38 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def _swap_in(spark: SparkSession, staging_path: str, store_path: str) -> None:
+    """Replace the store's date partitions by the staged ones; repeating it changes nothing."""
+    (
+        spark.read.schema(STORE_SCHEMA)
+        .parquet(staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(store_path)
+    )
+
+
+def finish_open_merges(spark: SparkSession, store_path: str) -> int:
+    """Repeat the swaps that the journal names as staged but not as done; returns the next entry's number."""
+    journal = f"{store_path}_journal"
+    names = names_in(spark, journal)
+    for name in names:
+        if name.endswith(".staged") and name.replace(".staged", ".done") not in names:
+            staged = spark.read.text(f"{journal}/{name}", wholetext=True).first()[0]
+            _swap_in(spark, staged, store_path)
+            write_text(spark, f"{journal}/{name.replace('.staged', '.done')}", staged)
+    return sum(name.endswith(".staged") for name in names)
+
+
 def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, staging_path: str) -> None:
     """Upsert ``batch`` (observation rows) into the store at ``store_path``.
 
     Rows without a place or a reading time are not merged. ``staging_path``
-    must be a fresh folder on shared storage.
+    must be a fresh folder on shared storage, and stay until the merge is done.
+    One merge at a time may write to a store.
     """
+    number = finish_open_merges(spark, store_path)
     incoming = (
         batch.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
         .select(*READINGS_COLUMNS)
@@ -49,9 +77,8 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
     )
     if path_exists(spark, store_path):
         current = spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*READINGS_COLUMNS, "event_date")
-        touched = incoming.select("event_date").distinct()
-        affected = current.join(touched, "event_date", "left_semi")
-        candidates = affected.unionByName(incoming)
+        touched = [r["event_date"] for r in incoming.select("event_date").distinct().collect()]
+        candidates = current.where(F.col("event_date").isin(touched)).unionByName(incoming)
     else:
         candidates = incoming
     (
@@ -61,14 +88,8 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
         .partitionBy("event_date")
         .parquet(staging_path)
     )
-    (
-        spark.read.schema(STORE_SCHEMA)
-        .parquet(staging_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(store_path)
-    )
+    write_text(spark, f"{store_path}_journal/{number:09d}.staged", staging_path)
+    finish_open_merges(spark, store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -91,17 +91,18 @@ def test_severe_chain_matches_plain_python(spark):
     tot = [sum(v[i] for v in counts.values()) for i in range(4)]
     p_ss = tot[1] / tot[0] if tot[0] else 0.5
     p_cs = tot[3] / tot[2] if tot[2] else 0.0
+    newest = max(t for _, t in severe)
     for c in {c for _, c, _ in rows}:
         latest = max(t for (cc, t) in severe if cc == c)
         now = severe[(c, latest)]
         r = got[c]
         assert r.currently_severe == now
-        if c not in counts:
-            assert r.p_severe_next_window is None
-            continue
-        fs, ss, fc, cs = counts[c]
+        fs, ss, fc, cs = counts.get(c, (0, 0, 0, 0))
         stay = (ss + 10 * p_ss) / (fs + 10)
         become = (cs + 10 * p_cs) / (fc + 10)
-        p1 = stay if now else become
+        # One step per window since the place's last one, up to the next window of all places.
+        p1 = float(now)
+        for _ in range(-((latest - newest) // dt.timedelta(minutes=30)) + 1):
+            p1 = p1 * stay + (1 - p1) * become
         assert abs(r.p_severe_next_window - p1) < 1e-12
         assert abs(r.p_severe_window_after - (p1 * stay + (1 - p1) * become)) < 1e-12

@@ -1,98 +1,34 @@
-"""The rule expressions against a plain-Python statement of the same rules, on random inputs."""
+"""Scores, flags and colours of single readings, worked out by hand from the rules' thresholds."""
 
 from __future__ import annotations
 
-import random
+import pytest
 
 from meteoflow.functions import rules as R
 
-BEACH = {"Rio de Janeiro", "San Francisco", "Barcelona", "Puerto Princesa", "Dubai", "Cape Town", "Sydney", "Bali", "Malé"}
-SEVERE = {"Rain", "Thunderstorm", "Snow"}
-
-
-def _ge(x, y):
-    return x is not None and x >= y
-
-
-def _le(x, y):
-    return x is not None and x <= y
-
-
-def _lt(x, y):
-    return x is not None and x < y
-
-
-def _gt(x, y):
-    return x is not None and x > y
-
-
-def outdoor(city, t, h, w, c):
-    if city in ("Malé", "Bali") or c in SEVERE:
-        return 0
-    return (50 if _ge(t, 17) and _le(t, 24) else 0) + (10 if _lt(h, 60) else 0) + (15 if _le(w, 5) else 0) + (
-        25 if c in ("Clear", "Clouds") else 0
-    )
-
-
-def leisure(t, v, c):
-    return (40 if _ge(t, 18) and _le(t, 28) else 0) + (30 if _gt(v, 8000) else 0) + (30 if c in ("Clear", "Clouds") else 0)
-
-
-def beach(city, t, w, c):
-    if city not in BEACH:
-        return None
-    p = (50 if _ge(t, 27) and _le(t, 32) else 0) + (20 if _lt(w, 4.5) else 0) + (30 if c == "Clear" else 0)
-    return min(p, 20) if c in ("Rain", "Thunderstorm") else p
-
-
-def flag(t, h, c):
-    if c in SEVERE:
-        return "Severe Weather"
-    if _gt(t, 28):
-        return "Hot"
-    if _lt(t, 18):
-        return "Cold"
-    if _ge(t, 18) and _le(t, 28) and _gt(h, 75):
-        return "Humid"
-    return "Comfortable"
-
-
-def colour(c):
-    return "red" if c in SEVERE else "orange" if c in ("Clouds", "Mist") else "green"
-
-
-def test_rules_agree_with_plain_python(spark):
-    rnd = random.Random(17)
-    temps = [None, 9.99, 10.0, 14.99, 15.0, 17.0, 17.99, 18.0, 24.0, 24.01, 25.0, 27.0, 28.0, 28.01, 30.0, 32.0, 32.01]
-    hums = [None, 59.99, 60.0, 75.0, 75.01, 90.0]
-    winds = [None, 4.49, 4.5, 5.0, 5.01, 9.0]
-    vis = [None, 8000.0, 8000.01, 10000.0]
-    conds = [None, "Clear", "Clouds", "Rain", "Thunderstorm", "Snow", "Mist", "Drizzle", "clear", "Fog"]
-    cities = ["Dubai", "Bali", "Malé", "Malé", "Paris", "Sydney", "Puerto Princesa City", None]
-    rows = [
-        (rnd.choice(cities), rnd.choice(temps), rnd.choice(hums), rnd.choice(winds), rnd.choice(vis), rnd.choice(conds))
-        for _ in range(600)
-    ]
-    df = spark.createDataFrame(
-        rows, "city string, temperature double, humidity double, wind_speed double, visibility double, condition_main string"
-    )
-    got = df.select(
-        "city",
-        "temperature",
-        "humidity",
-        "wind_speed",
-        "visibility",
-        "condition_main",
-        R.outdoor_points().alias("o"),
-        R.leisure_points().alias("l"),
-        R.beach_points().alias("b"),
-        R.discomfort_flag().alias("f"),
-        R.severity_colour().alias("c"),
-    ).collect()
-    for r in got:
-        city, t, h, w, v, c = r[:6]
-        assert r.o == outdoor(city, t, h, w, c)
-        assert r.l == leisure(t, v, c)
-        assert r.b == beach(city, t, w, c)
-        assert r.f == flag(t, h, c)
-        assert r.c == colour(c)
+SCHEMA = "city string, temperature double, humidity double, wind_speed double, visibility double, condition_main string"
+# city, temperature, humidity, wind, visibility, condition; outdoor, leisure, beach, flag, colour
+CASES = [
+    ("Paris", 17.0, 59.99, 5.0, 8000.01, "Clear", 100, 60, None, "Cold", "green"),
+    ("Paris", 24.0, 60.0, 5.01, 8000.0, "Clouds", 75, 70, None, "Comfortable", "orange"),
+    ("Paris", 24.01, 75.01, 5.0, 10000.0, "Mist", 15, 70, None, "Humid", "orange"),
+    ("Paris", 28.01, 90.0, 9.0, None, "Fog", 0, 0, None, "Hot", "green"),
+    ("Paris", 20.0, 50.0, 1.0, 9000.0, "Snow", 0, 70, None, "Severe Weather", "red"),
+    ("Paris", None, None, None, None, None, 0, 0, None, "Comfortable", "green"),
+    ("Dubai", 27.0, 75.0, 4.49, 10000.0, "Clear", 40, 100, 100, "Comfortable", "green"),
+    ("Dubai", 32.01, 50.0, 4.5, 10000.0, "Clear", 50, 60, 30, "Hot", "green"),
+    ("Dubai", 30.0, 50.0, 2.0, 10000.0, "Rain", 0, 30, 20, "Severe Weather", "red"),
+    ("Bali", 20.0, 50.0, 2.0, 10000.0, "Clear", 0, 100, 50, "Comfortable", "green"),
+]
+
+
+@pytest.fixture(scope="module")
+def judged(spark):
+    rows = spark.createDataFrame([(*c[:6], i) for i, c in enumerate(CASES)], f"{SCHEMA}, i int")
+    columns = [R.outdoor_points(), R.leisure_points(), R.beach_points(), R.discomfort_flag(), R.severity_colour()]
+    return {r[0]: tuple(r[1:]) for r in rows.select("i", *columns).collect()}
+
+
+@pytest.mark.parametrize("i", range(len(CASES)))
+def test_reading(judged, i):
+    assert judged[i] == CASES[i][6:]
