@@ -15,30 +15,35 @@ from meteoflow.session import scratch_path
 
 
 def _larger(links: DataFrame) -> DataFrame:
-    both = links.union(links.select("b", "a"))
+    both = links.union(links.select("b", "a")).repartition("a")
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _smaller(links: DataFrame) -> DataFrame:
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).repartition("a")
     least = down.groupBy("a").agg(F.min("b").alias("m"))
     near = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return near.union(least.select("a", F.col("m").alias("b")))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either tied to one other node, or only has others tied to it."""
+    ends = links.select(F.col("a").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not ends.agg(F.max((F.col("up") + F.col("down") > 1).cast("int"))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns ``node`` and ``component``, its smallest node, of links (a, b) between long ids.
 
     Nodes that are the smallest of their component aren't listed, nor are links of a node to itself.
     """
     spark = links.sparkSession
-    edges, before = links.toDF("a", "b"), None
+    edges = links.toDF("a", "b")
     while True:
         path = scratch_path(spark, "stars")
         _smaller(_larger(edges)).filter("a != b").distinct().write.parquet(path)
         edges = spark.read.parquet(path)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _are_stars(edges):
             return edges.toDF("node", "component")
-        before = now

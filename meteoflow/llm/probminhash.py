@@ -8,9 +8,9 @@ Jaccard similarity. Bands of registers are buckets of candidates, and exact
 Jaccard similarity of the shingle sets decides.
 
 A bucket may hold a third of all documents, so its documents are compared with
-leaders, not with each other: the text with the most copies, and one by chance.
-Links join documents to classes. Buckets that still hold several classes get
-new leaders, until a turn finds no further link.
+a leader, not with each other: at first the text with the most copies. Links
+join documents to classes. Buckets that still hold several classes get new
+leaders by chance, until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -22,15 +22,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meteoflow.llm.components import connected_components
+from meteoflow.llm.rows import row_key
 from meteoflow.llm.textscan import Texts, mix, prefix_sums, span_hashes, text_slices, window_hashes
 from meteoflow.session import scratch_path
 
 
 @dataclass(frozen=True)
 class NearCopies:
-    """Words per shingle, least similarity of a link, bands of a sketch and registers per band.
+    """Words per shingle, least similarity of a link, bands of a sketch and registers per band, and
+    the leaders that a bucket may have in a turn.
 
     With 12 bands of 4, two documents of similarity 0.8 meet in a bucket with a chance of 0.998.
     """
@@ -39,6 +42,7 @@ class NearCopies:
     similarity: float = 0.8
     bands: int = 12
     rows: int = 4
+    leaders: int = 16
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,73 +108,94 @@ def _sketched(docs: DataFrame, key: str, text: str, how: NearCopies) -> DataFram
     return rows.mapInArrow(run, f"key {kind}, row_key long, node long, size long, buckets array<long>")
 
 
-def row_key(docs: DataFrame, key: str, text: str):
-    """Names a row by its key and text; rows equal in both share it."""
-    return F.xxhash64(docs[key], docs[text]).alias("row_key")
-
-
 def _node(docs: DataFrame, text: str):
     """Names a text; all its copies share it."""
     return F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("node")
 
 
 def _candidates(buckets: DataFrame, how: NearCopies, turn: int) -> DataFrame:
-    """Pairs of a text and a leader of one of its buckets in another class, if their sizes allow a link."""
-    most = F.least("copies", F.lit(1 << 20)) * (1 << 42) + F.shiftrightunsigned(F.xxhash64("node"), 22)
-    order = most if turn == 0 else F.xxhash64("node", "bucket", F.lit(-turn))
-    leaders = (
-        buckets.groupBy("bucket")
-        .agg(
-            F.max_by("node", order).alias("first"),
-            F.max_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("second"),
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-        )
-        .filter("low < high")
-        .select("bucket", F.explode(F.array_distinct(F.array("first", "second"))).alias("leader"))
+    """Pairs of a text and a leader of one of its buckets in another class, if their sizes allow a link.
+
+    At first the text with the most copies leads, so the near copies of one text mostly share a
+    leader over all their buckets. Later every class of the bucket may have a leader, a text of
+    it by chance; so buckets of up to ``leaders`` single texts are compared in full.
+    """
+    # One exchange by bucket serves the leaders and the join, one by text the pairs and their shingles.
+    buckets = buckets.repartition("bucket")
+    chance = F.xxhash64("node", "bucket", F.lit(turn))
+    if turn:
+        buckets_of = buckets.groupBy("bucket", "class").agg(F.max_by("node", chance).alias("node"), F.max_by("size", chance).alias("size"))
+        order = [F.xxhash64("class", "bucket", F.lit(turn))]
+    else:
+        buckets_of, order = buckets, [F.desc("copies"), chance]
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
+    leaders = buckets_of.withColumn("rank", rank).filter(F.col("rank") <= (how.leaders if turn else 1)).select(
+        "bucket", F.col("node").alias("leader"), F.col("size").alias("leader_size"), F.col("class").alias("leader_class")
     )
-    known = buckets.select(F.col("node").alias("leader"), F.col("size").alias("leader_size"), F.col("class").alias("leader_class")).distinct()
-    pairs = buckets.join(leaders, "bucket").filter("node != leader").select("node", "leader", "size", "class").distinct()
+    t, led = buckets.alias("t"), leaders.alias("l")
     fits = F.least("size", "leader_size") >= how.similarity * F.greatest("size", "leader_size")
-    return pairs.join(known, "leader").filter(fits & (F.col("class") != F.col("leader_class"))).select("node", "leader")
+    pairs = t.join(led, (F.col("t.bucket") == F.col("l.bucket")) & (F.col("class") != F.col("leader_class")) & fits)
+    # Two leaders of one bucket make one pair.
+    one, other = F.struct("node", "class"), F.struct(F.col("leader").alias("node"), F.col("leader_class").alias("class"))
+    ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    named = ends.select(F.col("a.node"), F.col("b.node").alias("leader"), F.col("a.class"), F.col("b.class").alias("leader_class"))
+    return named.repartition("node").distinct()
 
 
-def _shingle_sets(texts: DataFrame, how: NearCopies) -> DataFrame:
-    """The distinct shingles of each text as sorted 32-bit values."""
+def _slot_map(keys: DataFrame, slots: int = 1 << 26) -> np.ndarray:
+    """A bitmap of fixed size (8 MB) of the slots that the hashes of ``row_key`` fall on."""
+    slot = F.pmod(F.xxhash64("row_key"), F.lit(slots)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((slots >> 15, 1 << 12), np.uint8)
+    for part, bits in parts.collect():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _shingle_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame, how: NearCopies) -> DataFrame:
+    """The distinct shingles of the wanted texts as sorted 32-bit values.
+
+    Most other texts are told by the bitmap where they are read, so they neither move nor are
+    hashed. The few that share a slot with a wanted one do no harm.
+    """
+    slots = _slot_map(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t in text_slices(batch.column(1)):
+            slot = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array((slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            for t in text_slices(batch.column(2)):
                 text, hashes = shingles(t, how.words)
                 both = np.unique(text.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
                 cuts = np.searchsorted(both, np.arange(len(t) + 1, dtype=np.uint64) << np.uint64(32))
                 raw = both.astype(np.uint32).tobytes()
                 sets = [raw[4 * a : 4 * b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-                yield pa.record_batch([batch.column(0).slice(t.row, len(t)), pa.array(sets, pa.binary())], ["node", "shingles"])
+                yield pa.record_batch([batch.column(1).slice(t.row, len(t)), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    return texts.mapInArrow(run, "node long, shingles binary")
+    slot = F.pmod(F.xxhash64(row_key(docs, key, text)), F.lit(len(slots) * 8)).alias("slot")
+    return docs.select(slot, _node(docs, text), docs[text].alias("text")).mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame, how: NearCopies) -> DataFrame:
-    """The pairs whose shingle sets have the similarity of a link."""
+    """The classes of the pairs whose shingle sets have the similarity of a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
+            for a, b in zip(*batch.columns[2:], strict=True):
                 a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
                 union = len(np.union1d(a, b))
                 good.append(len(a) + len(b) - union >= how.similarity * union)
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     both = pairs.join(sets.withColumnRenamed("shingles", "one"), "node").join(sets.toDF("leader", "other"), "leader")
-    return both.select("node", "leader", "one", "other").mapInArrow(run, "node long, leader long")
+    return both.select("class", "leader_class", "one", "other").mapInArrow(run, "class long, leader_class long")
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = NearCopies()) -> DataFrame:
     """The class of near-duplicates that every document is in.
 
-    Columns: ``key``; ``row_key`` (see ``row_key``); ``class_id``, the smallest key of the
+    Columns: ``key``; ``row_key``, which names the row; ``class_id``, the smallest key of the
     class; ``keep``, true for one document of each class, and for rows equal to it.
 
     Equal texts are one class, and NULL counts as the empty text. Other texts without words
@@ -194,23 +219,31 @@ def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = Near
     spread.join(shared, "bucket").write.parquet(path)
     buckets = spark.read.parquet(path)
 
-    named = docs.select(row_key(docs, key, text), _node(docs, text), docs[text].alias("text"))
-    wanted = buckets.select("row_key").distinct()
     path = scratch_path(spark, "shingle_sets")
-    _shingle_sets(named.join(wanted, "row_key", "left_semi").select("node", "text"), how).dropDuplicates(["node"]).write.parquet(path)
+    _shingle_sets(docs, key, text, buckets.select("row_key"), how).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    classes = spark.createDataFrame([], "node long, component long")
-    links, turn = None, 0
+    classes, compared, turn = spark.createDataFrame([], "node long, component long"), None, 0
     while True:
         placed = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+        pairs = _candidates(placed, how, turn)
+        if compared is not None:
+            pairs = pairs.join(compared, ["node", "leader"], "left_anti")
+        path = scratch_path(spark, "pairs")
+        pairs.write.parquet(path)
+        pairs = spark.read.parquet(path)
+        # A pair that was no link in an earlier turn isn't compared again.
+        compared = pairs.select("node", "leader") if compared is None else compared.union(pairs.select("node", "leader"))
         path = scratch_path(spark, "links")
-        _links(_candidates(placed, how, turn), sets, how).write.parquet(path)
+        _links(pairs, sets, how).write.parquet(path)
         found = spark.read.parquet(path)
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        classes, turn = connected_components(links), turn + 1
+        joined = connected_components(found)
+        # A class that joins another takes its texts along; joined classes are themselves named by a text.
+        new = joined.toDF("component", "whole")
+        classes = classes.join(new, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined)
+        turn += 1
 
     placed = rows.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     heads = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.min_by("row_key", F.struct(F.col("key").isNull(), "key", "row_key")).alias("head"))
