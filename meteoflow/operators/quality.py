@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.time import event_time, utc_date
@@ -96,6 +96,19 @@ def late_reading_audit(readings: DataFrame, delay_minutes: int = 10, block_rows:
     )
 
 
+def daily_aggregates() -> list[Column]:
+    """Aggregates of one place's day, shared by the batch summary and its stream."""
+    return [
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
+        F.avg("temperature").alias("avg_temp"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.max("wind_speed").alias("max_wind"),
+        F.mode("condition_main", deterministic=True).alias("top_condition"),
+    ]
+
+
 def daily_city_summary(readings: DataFrame) -> DataFrame:
     """Per place and UTC day: count, temperature range and mean, mean humidity,
     peak wind and most frequent condition (ties to the least by code point).
@@ -104,13 +117,5 @@ def daily_city_summary(readings: DataFrame) -> DataFrame:
         readings.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
         .withColumn("day", utc_date(F.col("timestamp")))
         .groupBy("city", "day")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.min("temperature").alias("min_temp"),
-            F.max("temperature").alias("max_temp"),
-            F.avg("temperature").alias("avg_temp"),
-            F.avg("humidity").alias("avg_humidity"),
-            F.max("wind_speed").alias("max_wind"),
-            F.mode("condition_main", deterministic=True).alias("top_condition"),
-        )
+        .agg(*daily_aggregates())
     )

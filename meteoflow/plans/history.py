@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import history as H
+from meteoflow.operators.season import temperature_anomalies
 from meteoflow.session import scratch_path, use_utc
 from meteoflow.sources.history_csv import read_history_csv, write_history_csv
 from meteoflow.sources.tables import read_history_table, read_readings
@@ -140,6 +141,11 @@ def marketing_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.marketing_opportunity(_clean(spark, data_dir))
 
 
+def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each place's live days are for the month, by its own history."""
+    return temperature_anomalies(read_readings(spark, data_dir), _clean(spark, data_dir))
+
+
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the observation table as the historical CSV; returns the CSV read back as text."""
     use_utc(spark)
@@ -169,5 +175,6 @@ JOBS = (
     "clear_weather_ratio",
     "marketing_summary",
     "marketing_opportunity",
+    "seasonal_temperature_anomalies",
     "export_history_csv",
 )
