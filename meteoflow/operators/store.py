@@ -83,6 +83,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str, sta
         candidates = incoming
     (
         latest_per_key(candidates)
+        .hint("rebalance", "event_date")
         .sortWithinPartitions("event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")

@@ -23,13 +23,14 @@ def with_event_date(df: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
 def write_observations(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
     """Write observations partitioned by event date.
 
-    No shuffle by date: that would send a whole day to one task. Each task
-    sorts its own rows by date and writes its dates one after another (one
-    open file at a time), and files are capped at ``max_records_per_file``.
+    Rows are rebalanced by date first: adaptive execution splits a large day over
+    several tasks and joins small ones, so tasks don't write a file for every date
+    each. Files are capped at ``max_records_per_file``.
     """
     dated = df if PARTITION_COLUMN in df.columns else with_event_date(df)
     (
-        dated.sortWithinPartitions(PARTITION_COLUMN)
+        dated.hint("rebalance", PARTITION_COLUMN)
+        .sortWithinPartitions(PARTITION_COLUMN)
         .write.mode(mode)
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(PARTITION_COLUMN)
