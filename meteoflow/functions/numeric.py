@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def round_half_even(x: Column, digits: int) -> Column:
     """Round to ``digits`` decimals, ties to even, by scaling: ``rint(x * 10^d) / 10^d``.
 
@@ -23,20 +26,18 @@ def clamp(x: Column, lo: float, hi: float) -> Column:
     return F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
 
 
-def nan_to_null(x: Column) -> Column:
-    """NaN compares greater than any number in Spark; treat it as missing instead."""
-    return F.when(F.isnan(x), F.lit(None)).otherwise(x)
-
-
 def text_to_double(text: Column, missing: Iterable[str]) -> Column:
     """Decimal text as a double; the listed tokens (and NULL) mean missing.
 
-    Text that is neither a number nor a missing token fails the job, as a
-    corrupt export should not silently turn into gaps.
+    Text that is neither a decimal number nor a missing token fails the job, as a
+    corrupt export should not silently turn into gaps. That includes words and
+    suffixes which a plain cast accepts, such as ``Infinity`` and ``1.5d``.
     """
-    tokens = list(missing)
-    return F.when(text.isNull() | text.isin(tokens), F.lit(None).cast("double")).otherwise(
-        text.cast("double")
+    no_number = F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double")
+    return (
+        F.when(text.isNull() | text.isin(list(missing)), F.lit(None).cast("double"))
+        .when(text.rlike(DECIMAL_TEXT), text.cast("double"))
+        .otherwise(no_number)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.functions.numeric import text_to_double
 from meteoflow.functions.payload import is_json
 from meteoflow.functions.text import number_text
 from meteoflow.operators import forecast, history, ingest, live, store
@@ -80,6 +81,16 @@ def test_matrix_with_names_that_differ_in_case(spark):
     assert sorted(map(tuple, back.collect())) == [(1, 1.0, 2.0, None), (2, None, None, 3.0)]
 
 
+def test_only_decimal_text_is_a_number(spark):
+    def typed(text: str):
+        return spark.createDataFrame([(text,)], "t string").select(text_to_double(F.col("t"), ["NA"])).first()[0]
+
+    assert [typed(t) for t in ("21.40", "-.5", "2e3", "NA", None)] == [21.4, -0.5, 2000.0, None, None]
+    for text in ("nan", "Infinity", "1.5d", "12 km"):
+        with pytest.raises(Exception, match="not a number"):
+            typed(text)
+
+
 def test_numbers_print_without_exponent(spark):
     numbers = {0.0005: "0.0005", 12345678.5: "12345678.5", -2.5e-7: "-0.00000025", 22.0: "22.0", 1e7: "10000000.0", 1.25e-5: "0.0000125"}
     rows = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", number_text(F.col("x"))).collect()

@@ -85,3 +85,9 @@ def test_alert_history(spark):
     table = spark.createDataFrame(rows, "city string, temperature double, humidity double, condition_main string, window_end timestamp")
     found = {r.flag: (r.windows, r.first_window_end.minute, r.last_window_end.minute) for r in backfill.alert_history(table).collect()}
     assert found == {"Cold": (2, 0, 5), "Severe Weather": (1, 10, 10)}
+
+
+def test_clear_ratio_of_each_summary(spark):
+    summary = spark.createDataFrame([("Oslo", 1), ("Bali", 2)], "city string, total_observations long")
+    ratios = spark.createDataFrame([("Oslo", 0.25), ("Lima", 1.0)], "city string, clear_weather_ratio double")
+    assert sorted(map(tuple, history.attach_clear_ratio(summary, ratios).collect())) == [("Bali", 2, None), ("Oslo", 1, 0.25)]
