@@ -220,7 +220,8 @@ def learn_toxic_words(
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False)
             for t in text_slices(batch.column(2)):
-                _, sketch, _ = measure(t)
+                _, least, _ = measure(t)
+                sketch = least.min(axis=1).view(np.int64)
                 owner, features = read_words(t, channel)
                 own, flat = np.repeat(owner, features.shape[1]), features.reshape(-1).view(np.int64)
                 columns = [flat, label[t.row + own].astype(np.int64), sketch[own]]

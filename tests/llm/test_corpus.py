@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from meteoflow.llm import anchors, bitslice, lattice, linefreq, probminhash
-from tests.llm.made_up import SCHEMA, WORD, documents, text
+from tests.llm.made_up import SCHEMA, WORD, documents, text, words
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -60,6 +60,28 @@ def test_line_rules(spark):
     assert all(found[300 + i].boilerplate == [] and found[300 + i].kept for i in range(9))
 
 
+def test_block_shared_by_unrelated_documents(spark):
+    rng = random.Random(3)
+    rows = []
+    for host in range(12):
+        block = " ".join(words(rng, 100))
+        rows += [(100 * host + i, f"{' '.join(words(rng, 40))}\n{block}", "en", f"host{host}", 0) for i in range(60)]
+    judged = linefreq.judge_documents(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source").collect()
+    assert all(r.boilerplate == [1] and not r.kept for r in judged)
+
+
+def test_near_copies_are_no_boilerplate(spark):
+    rng = random.Random(4)
+    page = [" ".join(words(rng, 12)) for _ in range(20)]
+    rows = []
+    for i in range(300):
+        lines = list(page)
+        lines[i % 20] = " ".join([*words(rng, 3), *page[i % 20].split(" ")[3:]])
+        rows.append((i, "\n".join(lines), "en", "host", 0))
+    judged = linefreq.judge_documents(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source").collect()
+    assert all(r.boilerplate == [] and r.kept for r in judged)
+
+
 def test_line_measures(docs):
     judged = linefreq.judge_documents(docs, "doc_id", "text", "source")
     expected = Counter()
