@@ -185,7 +185,7 @@ def _boilerplate(measured: DataFrame, lines: DataFrame, limits: LineLimits) -> D
     # Equal marks first, so that a line with very many documents is summed before it moves.
     by_sketch = lines.filter("first").select("host", "line", "sketch").distinct()
     per_line = by_sketch.groupBy("host", "line").agg(F.count(F.lit(1)).alias("sketches"))
-    sizes = measured.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    sizes = measured.groupBy("host").agg(F.count_distinct("sketch").alias("size"))
     least = F.greatest(F.lit(limits.documents), F.floor(limits.share * F.col("size"))).cast("int").alias("least")
     often = per_line.join(sizes, "host").select("host", "line", "sketches", least).filter("sketches > least")
     # A line of very many documents is searched in parts, then once more in what these leave.

@@ -70,6 +70,16 @@ def test_block_shared_by_unrelated_documents(spark):
     assert all(r.boilerplate == [1] and not r.kept for r in judged)
 
 
+def test_copies_of_one_page_count_once(spark):
+    rng = random.Random(6)
+    notice = "the same notice below every page"
+    own = [f"{' '.join(words(rng, 60))}\n{notice}" for _ in range(30)]
+    rows = [(i, t, "en", "host", 0) for i, t in enumerate(own + own[:1] * 100)]
+    limits = linefreq.LineLimits(share=0.5)
+    judged = linefreq.judge_documents(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source", limits).collect()
+    assert len(judged) == 130 and all(r.boilerplate == [1] and r.kept for r in judged)
+
+
 def test_near_copies_are_no_boilerplate(spark):
     rng = random.Random(4)
     page = [" ".join(words(rng, 12)) for _ in range(20)]
