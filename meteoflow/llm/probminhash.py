@@ -11,6 +11,10 @@ A bucket may hold a third of all documents, so its documents are compared with
 a leader, not with each other: at first the text with the most copies. Links
 join documents to classes. Buckets that still hold several classes get new
 leaders by chance, until a turn finds no further link.
+
+Leaders can't show every link, so the texts of buckets that are left with several
+classes are then searched in full. Two sets of the least similarity must share one
+of their rarest shingles, and its places in both bound what else they can share.
 """
 
 from __future__ import annotations
@@ -192,6 +196,73 @@ def _links(pairs: DataFrame, sets: DataFrame, how: NearCopies) -> DataFrame:
     return both.select("class", "leader_class", "one", "other").mapInArrow(run, "class long, leader_class long")
 
 
+def _shingle_counts(sets: DataFrame, bits: int = 22) -> np.ndarray:
+    """How many shingles fall on each of a fixed number of slots (8 MB), at least 1 and at most 65535."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32)
+            slots, n = np.unique(values >> np.uint32(32 - bits), return_counts=True)
+            yield pa.record_batch([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.least(F.sum("n"), F.lit(65535)).cast("int").alias("n"))
+    counts = np.ones(1 << bits, np.uint16)
+    table = found.filter("n > 1").toArrow()
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _rarest(sets: DataFrame, how: NearCopies) -> DataFrame:
+    """The shingles of each text of which a near copy has at least one, with their places in the order of rarity.
+
+    Any order would do that is the same for all texts; rare ones first make few pairs.
+    """
+    counts = _shingle_counts(sets)
+    shift = np.uint32(32 - (len(counts).bit_length() - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, places, sizes = [], [], []
+            for raw in batch.column(2):
+                values = np.frombuffer(raw.as_buffer(), np.uint32)
+                n = counts[values >> shift]
+                order = np.lexsort((values, n))[: int((1 - how.similarity) * len(values) + 1e-6) + 1]
+                place = np.flatnonzero(n[order] > 1)
+                found.append(values[order[place]])
+                places.append(place)
+                sizes.append(len(values))
+            own = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            columns = [np.concatenate(found).astype(np.int64), np.concatenate(places), np.array(sizes)[own]] if found else [np.zeros(0, np.int64)] * 3
+            texts = [batch.column(i).take(pa.array(own)) for i in range(2)]
+            yield pa.record_batch([*texts, *map(pa.array, columns)], ["node", "class", "shingle", "place", "size"])
+
+    return sets.select("node", "class", "shingles").mapInArrow(run, "node long, class long, shingle long, place long, size long")
+
+
+def _remaining(placed: DataFrame, sets: DataFrame, how: NearCopies, block: int = 2000) -> DataFrame:
+    """All pairs of different classes that can have the similarity of a link, among the texts of buckets with several classes.
+
+    The texts of a common shingle meet in blocks, so that no task has all pairs of them.
+    """
+    # The leader of a bucket of two texts was compared with the other one.
+    several = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
+    texts = placed.join(several.filter("n > 2 and a < b").select("bucket"), "bucket").select("node", "class").distinct()
+    path = scratch_path(placed.sparkSession, "rarest")
+    _rarest(sets.join(texts, "node"), how).write.parquet(path)
+    rarest = placed.sparkSession.read.parquet(path)
+
+    blocks = rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle", F.ceil(F.col("n") / block).alias("blocks"))
+    own, every = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    entries = rarest.join(blocks, "shingle")
+    text = ["shingle", "node", "class", "place", "size"]
+    a, b = entries.select(*text, own.alias("i"), every.alias("j")).alias("a"), entries.select(*text, every.alias("i"), own.alias("j")).alias("b")
+    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = shared * (1 + how.similarity) >= how.similarity * (F.col("a.size") + F.col("b.size")) - 1e-6
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("shingle", "i", "j")]
+    pairs = a.join(b, same[0] & same[1] & same[2] & (F.col("a.node") < F.col("b.node")) & (F.col("a.class") != F.col("b.class")) & enough)
+    return pairs.select("a.node", F.col("b.node").alias("leader"), "a.class", F.col("b.class").alias("leader_class")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = NearCopies()) -> DataFrame:
     """The class of near-duplicates that every document is in.
 
@@ -223,10 +294,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = Near
     _shingle_sets(docs, key, text, buckets.select("row_key"), how).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    classes, compared, turn = spark.createDataFrame([], "node long, component long"), None, 0
+    classes, compared, turn, last = spark.createDataFrame([], "node long, component long"), None, 0, False
     while True:
         placed = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-        pairs = _candidates(placed, how, turn)
+        pairs = _remaining(placed, sets, how) if last else _candidates(placed, how, turn)
         if compared is not None:
             pairs = pairs.join(compared, ["node", "leader"], "left_anti")
         path = scratch_path(spark, "pairs")
@@ -238,12 +309,17 @@ def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = Near
         _links(pairs, sets, how).write.parquet(path)
         found = spark.read.parquet(path)
         if found.isEmpty():
-            break
+            if last:
+                break
+            last = True
+            continue
         joined = connected_components(found)
         # A class that joins another takes its texts along; joined classes are themselves named by a text.
         new = joined.toDF("component", "whole")
         classes = classes.join(new, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined)
         turn += 1
+        if last:
+            break
 
     placed = rows.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     heads = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.min_by("row_key", F.struct(F.col("key").isNull(), "key", "row_key")).alias("head"))

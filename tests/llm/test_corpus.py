@@ -124,6 +124,18 @@ def test_near_duplicate_classes(docs):
     assert len({r.row_key for r in kept}) == len(set(group))
 
 
+def test_near_copies_among_many_similar_texts(spark):
+    rng = random.Random(9)
+    form = words(rng, 30)
+    own = [[*form, *words(rng, 10)] for _ in range(400)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(own)]
+    rows += [(1000 + i, " ".join([*own[i][:-1], "changed"])) for i in range(0, 400, 50)]
+    # With one register, unlike texts of the form share a bucket, where only a text and its changed copy are alike.
+    how = probminhash.NearCopies(bands=1, rows=1, leaders=1)
+    found = probminhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", how).collect()
+    assert all(r.class_id == r.doc_id % 1000 for r in found)
+
+
 def test_sketches_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     one, two = rng.integers(0, 2**63, 300).astype(np.uint64), rng.integers(0, 2**63, 100).astype(np.uint64)
