@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import anchors, bitslice, bpe, chat, lattice, linefreq, probminhash, simple8b, slackpack, toxicity
+from meteoflow.llm import anchors, bitslice, bpe, chat, filteraudit, infill, lattice, linefreq, probminhash, simple8b, slackpack, toxicity, warc
 from meteoflow.session import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -152,3 +152,34 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("row.c0").alias("doc_id"), F.col("toxicity").alias("score")).select(
         "doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, under every order of the filters."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filteraudit.audit_filters(docs, labels, "doc_id", "text", "lang")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make fill-in-the-middle examples of all documents; digests of the outputs and of the texts restored from them."""
+    examples = infill.fill_in_middle(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    restored = infill.restore_text(F.col("form"), F.col("output"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and describe each page as read back."""
+    path = scratch_path(spark, "archives")
+    pages = read_table(spark, data_dir, "pages")
+    warc.write_archives(pages, "page_id", "url", "html", path, date="2026-01-01T00:00:00Z")
+    own, source = (warc.page_key(F.col(c)).cast("long") for c in ("record_id", "refers_to"))
+    back = warc.read_archives(spark, path)
+    return back.select(own.alias("page_id"), "payload_bytes", "payload_digest", "record_type", source.alias("refers_to"), "intact")
