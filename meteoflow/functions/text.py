@@ -6,8 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_or_empty(x: Column) -> Column:
+    """Text as it is, NULL as empty text."""
+    return F.coalesce(x, F.lit(""))
+
+
 def number_text(x: Column) -> Column:
-    """A number as text, NULL as empty text.
+    """A number as text, NULL as empty text. Only for numeric columns: text is never read as a number.
 
     Doubles print in shortest round-trip form with at least one fractional
     digit (``22.0``, ``0.0005``); integers print plainly. Only magnitudes that
@@ -54,13 +59,13 @@ def observation_label(
         ).items()
     }
     lines = [
-        F.concat(number_text(c["city"]), F.lit(", "), number_text(c["country"])),
+        F.concat(text_or_empty(c["city"]), F.lit(", "), text_or_empty(c["country"])),
         F.concat(F.lit("Temp: "), number_text(c["temperature"]), F.lit("°C")),
         F.concat(F.lit("Feels Like: "), number_text(c["feels_like"]), F.lit("°C")),
-        F.concat(F.lit("Weather: "), number_text(c["description"])),
+        F.concat(F.lit("Weather: "), text_or_empty(c["description"])),
         F.concat(F.lit("Humidity: "), number_text(c["humidity"]), F.lit("%")),
         F.concat(F.lit("Wind: "), number_text(c["wind_speed"]), F.lit(" m/s")),
-        F.concat(F.lit("Time: "), number_text(c["readable"])),
+        F.concat(F.lit("Time: "), text_or_empty(c["readable"])),
     ]
     return F.concat_ws("\n", *lines)
 

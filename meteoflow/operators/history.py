@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from meteoflow.config import HistoryRules, PromotionRules
 from meteoflow.functions import rules as R
 from meteoflow.functions.numeric import round_half_even, text_to_double
-from meteoflow.functions.text import number_text, strategy_label
+from meteoflow.functions.text import number_text, strategy_label, text_or_empty
 from meteoflow.functions.time import hour_of_day, parse_time, weekday_monday0
 from meteoflow.operators.positions import with_position
 from meteoflow.schema import HISTORY_LABEL_COLUMNS, HISTORY_NUMBER_COLUMNS
@@ -361,5 +361,5 @@ EXPORT_COLUMNS = (
 def history_export_rows(readings: DataFrame) -> DataFrame:
     """Observation rows as CSV text lines: numbers in shortest round-trip form, NULL as empty."""
     return readings.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()).select(
-        *[number_text(F.col(c)).alias(c) for c in EXPORT_COLUMNS]
+        *[(number_text if c in HISTORY_NUMBER_COLUMNS else text_or_empty)(F.col(c)).alias(c) for c in EXPORT_COLUMNS]
     )

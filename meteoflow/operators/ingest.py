@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.payload import is_json, primary_condition
+from meteoflow.functions.payload import is_json, parse_json, primary_condition, text_value
 from meteoflow.functions.time import event_time, readable_time
 from meteoflow.schema import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA
 
@@ -40,8 +40,7 @@ def to_records(accepted: DataFrame) -> DataFrame:
     document's top-level ``name`` when that is text (the returned place name),
     so a keyed topic keeps each place's readings in one partition.
     """
-    name = F.from_json(F.col("body"), "name variant")["name"]
-    key = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
+    key = text_value(F.from_json(F.col("body"), "name variant")["name"])
     return accepted.select(
         "response_id",
         F.encode(key, "UTF-8").alias("key"),
@@ -49,24 +48,12 @@ def to_records(accepted: DataFrame) -> DataFrame:
     )
 
 
-def payload_column(text: Column) -> Column:
-    """The payload struct of JSON text; every field NULL when the text is not valid JSON.
-
-    ``from_json`` alone keeps the fields it read before a truncation point;
-    a truncated document must not pass for a reading, so validity is checked
-    on the whole text first. Quoted words such as "NaN" are no numbers.
-    """
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    return F.when(is_json(text), parsed)
-
-
 def parse_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode ``value`` bytes as UTF-8 and parse them with the fixed payload schema.
 
     Adds a ``payload`` struct column; other columns are kept.
     """
-    text = F.col(value_col).cast("string")
-    return messages.withColumn("payload", payload_column(text))
+    return messages.withColumn("payload", parse_json(F.col(value_col).cast("string"), PAYLOAD_SCHEMA))
 
 
 def observation_columns(payload: Column | str = "payload") -> list[Column]:
@@ -127,7 +114,7 @@ def validation_report(messages: DataFrame, future_tolerance_seconds: int = 86400
         F.col("timestamp").alias("broker_time"),
         F.to_date(F.col("timestamp")).alias("record_date"),
         is_json(text).alias("valid"),
-        payload_column(text).alias("p"),
+        parse_json(text, PAYLOAD_SCHEMA).alias("p"),
     )
     weather_n = F.coalesce(F.size(F.col("p")["weather"]), F.lit(0))
     measures = [

@@ -14,12 +14,12 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from meteoflow.config import ActivityRules, AlertRules, SeverityRules, WindowSpec
 from meteoflow.functions import rules as R
 from meteoflow.functions.text import observation_label, percent_label
 from meteoflow.functions.time import event_time, floor_epoch
+from meteoflow.operators.positions import with_position
 from meteoflow.schema import READINGS_COLUMNS
 
 ORDER_KEY = ("timestamp", "seq")
@@ -292,16 +292,14 @@ def discomfort_city_lists(alerts: DataFrame, rules: AlertRules = AlertRules()) -
 def discomfort_board(alerts: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Hot, Cold and Humid place columns side by side, padded with empty text.
 
-    Row ``i`` holds the ``i``-th place (code-point order) of each list. The
-    ranking window is per flag over one window's places, a dimension-sized set.
+    Row ``i`` holds the ``i``-th place (code-point order) of each list. Places are
+    numbered over all lists at once, so that no task sorts a whole list.
     """
     flags = list(rules.listed_flags)
-    ranked = (
-        alerts.where(F.col("flag").isin(flags))
-        .select("flag", "city")
-        .distinct()
-        .withColumn("position", F.row_number().over(Window.partitionBy("flag").orderBy("city")))
-    )
+    listed = alerts.where(F.col("flag").isin(flags)).select("flag", "city").distinct()
+    numbered = with_position(listed, [F.col("flag"), F.col("city")])
+    before = numbered.groupBy("flag").agg((F.min("position") - 1).alias("before"))
+    ranked = numbered.join(F.broadcast(before), "flag").withColumn("position", F.col("position") - F.col("before"))
     board = ranked.groupBy("position").pivot("flag", flags).agg(F.first("city"))
     return board.select(
         F.col("position").cast("int").alias("position"),

@@ -30,6 +30,12 @@ def test_json_is_judged_whole(spark):
         '{"a":1}, 2': False,
         '{"a":': False,
         "<html>": False,
+        "{'a':1}": False,
+        '{"a":NaN}': False,
+        '{"a":01}': False,
+        '1,"w":2': False,
+        '1} {"v":2': False,
+        "1],[2": False,
         "": False,
         None: False,
     }
@@ -50,6 +56,28 @@ def test_odd_messages_are_kept_as_rows(spark):
     assert got[1].timestamp == 1700000000000000 and got[1].timestamp_readable is None
 
 
+def test_only_text_is_read_as_text(spark):
+    values = [
+        "{'name':'A','dt':1}",
+        '{"name":{"x":1},"dt":2}',
+        '{"name":12,"dt":3,"sys":{"country":["ES"]},"weather":[{"main":true,"description":"mist"}]}',
+        '{"name":"12","dt":4,"sys":{"country":"NA"},"weather":[{"main":"Mist","description":null}]}',
+        '{"name":"null","dt":5,"weather":{"main":"Mist"}}',
+    ]
+    rows = [(v.encode(), 0, i) for i, v in enumerate(values)]
+    got = ingest.parse_messages(spark.createDataFrame(rows, "value binary, partition int, offset long")).orderBy("offset").collect()
+    assert [(r.city, r.country, r.condition_main, r.condition_desc, r.timestamp) for r in got] == [
+        (None, None, None, None, None),
+        (None, None, None, None, 2),
+        (None, None, None, "mist", 3),
+        ("12", "NA", "Mist", None, 4),
+        ("null", None, None, None, 5),
+    ]
+    bodies = [(i, 1, "X", None, 200, v) for i, v in enumerate(values)]
+    responses = spark.createDataFrame(bodies, "response_id long, place_id long, requested_city string, requested_at timestamp, status int, body string")
+    assert sorted(r.response_id for r in ingest.accept_responses(responses).collect()) == [1, 2, 3, 4]
+
+
 def test_record_key_survives_repeated_fields(spark):
     bodies = ['{"name":"Oslo","id":1,"id":2}', '{"name":12}', '{"id":3}']
     rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
@@ -98,12 +126,13 @@ def test_numbers_print_without_exponent(spark):
 
 
 def test_csv_round_trip(spark):
-    names = ["line\nbreak", 'quote " and, comma', " spaces ", "plain"]
+    names = ["line\nbreak", 'quote " and, comma', " spaces ", "plain", "1E3", "0.50"]
     rows = history.history_export_rows(frame(spark, [reading(i, n, T0, temperature=0.0005) for i, n in enumerate(names)]))
     path = scratch_path(spark, "csv_test")
     history_csv.write_history_csv(rows, path)
     back = history_csv.read_history_csv(spark, path, multi_line=True)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert sorted(r.city for r in back.collect()) == sorted(names)
 
 
 def test_live_views_read_only_the_newest_dates(spark):
