@@ -19,8 +19,10 @@ from meteoflow.config import ActivityRules, AlertRules, SeverityRules, WindowSpe
 from meteoflow.functions import rules as R
 from meteoflow.functions.text import observation_label, percent_label
 from meteoflow.functions.time import event_time, floor_epoch
+from meteoflow.operators.nearest import with_nearest
 from meteoflow.operators.positions import with_position
 from meteoflow.schema import READINGS_COLUMNS
+from meteoflow.session import use_checkpoint_dir
 
 ORDER_KEY = ("timestamp", "seq")
 ACTIVITIES = ("outdoor", "leisure", "beach")
@@ -280,6 +282,19 @@ def severe_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where(F.col("flag") == "Severe Weather").select("window_end", "city", "flag")
 
 
+def comfortable_alternatives(summary: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+    """For each place in severe weather, the nearest comfortable place and how far it is.
+
+    ``summary`` holds one window. Places with exactly the same position as the severe one are
+    the same place under another name, and no alternative.
+    """
+    use_checkpoint_dir(summary.sparkSession)
+    flagged = with_discomfort_flag(summary, rules).select("window_end", "city", "condition_main", "flag", "latitude", "longitude").checkpoint()
+    severe, comfortable = (flagged.where(F.col("flag") == flag) for flag in ("Severe Weather", "Comfortable"))
+    found = with_nearest(severe, comfortable.withColumnRenamed("city", "alternative"), "city", "alternative")
+    return found.select("window_end", "city", "condition_main", F.col("nearest").alias("alternative"), "distance_km")
+
+
 def discomfort_city_lists(alerts: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Per listed flag (Hot, Cold, Humid), its places once each in code-point order."""
     return (

@@ -83,6 +83,11 @@ def severe_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.severe_alerts(discomfort_alerts(spark, data_dir))
 
 
+def comfortable_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place in severe weather, the nearest comfortable place."""
+    return L.comfortable_alternatives(L.window_summary(_readings(spark, data_dir)))
+
+
 def discomfort_city_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places carrying each of Hot, Cold and Humid."""
     return L.discomfort_city_lists(discomfort_alerts(spark, data_dir))
@@ -110,6 +115,7 @@ JOBS = (
     "activity_recommendations",
     "discomfort_alerts",
     "severe_weather_alerts",
+    "comfortable_alternatives",
     "discomfort_city_lists",
     "discomfort_board",
     "humidity_intensity",

@@ -38,6 +38,11 @@ def use_disk_state(spark: SparkSession) -> None:
     )
 
 
+def use_session_merging(spark: SparkSession) -> None:
+    """Merge the rows of session windows where they are read, so that a busy place moves its spells, not its readings."""
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
