@@ -7,14 +7,12 @@ its next arrival. Two documents agree in a register with their probability
 Jaccard similarity. Bands of registers are buckets of candidates, and exact
 Jaccard similarity of the shingle sets decides.
 
-A bucket may hold a third of all documents, so its documents are compared with
-a leader, not with each other: at first the text with the most copies. Links
-join documents to classes. Buckets that still hold several classes get new
-leaders by chance, until a turn finds no further link.
-
-Leaders can't show every link, so the texts of buckets that are left with several
-classes are then searched in full. Two sets of the least similarity must share one
-of their rarest shingles, and its places in both bound what else they can share.
+A bucket may hold a third of all documents, so its documents are first compared with one
+leader, the text with the most copies, and not with each other. Links join documents to classes.
+
+A leader can't show every link, so the texts of buckets that are left with several classes are
+then searched in full. Two sets of the least similarity must share one of their rarest
+shingles, and its places in both bound what else they can share.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from meteoflow.llm.components import connected_components
 from meteoflow.llm.rows import row_key
@@ -36,8 +33,7 @@ from meteoflow.session import scratch_path
 
 @dataclass(frozen=True)
 class NearCopies:
-    """Words per shingle, least similarity of a link, bands of a sketch and registers per band, and
-    the leaders that a bucket may have in a turn.
+    """Words per shingle, least similarity of a link, bands of a sketch and registers per band.
 
     With 12 bands of 4, two documents of similarity 0.8 meet in a bucket with a chance of 0.998.
     """
@@ -46,7 +42,6 @@ class NearCopies:
     similarity: float = 0.8
     bands: int = 12
     rows: int = 4
-    leaders: int = 16
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,33 +112,18 @@ def _node(docs: DataFrame, text: str):
     return F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("node")
 
 
-def _candidates(buckets: DataFrame, how: NearCopies, turn: int) -> DataFrame:
-    """Pairs of a text and a leader of one of its buckets in another class, if their sizes allow a link.
+def _with_leaders(buckets: DataFrame, how: NearCopies) -> DataFrame:
+    """Pairs of a text and the leader of one of its buckets, if their sizes allow a link.
 
-    At first the text with the most copies leads, so the near copies of one text mostly share a
-    leader over all their buckets. Later every class of the bucket may have a leader, a text of
-    it by chance; so buckets of up to ``leaders`` single texts are compared in full.
+    The text with the most copies leads, so the near copies of one text mostly share a leader
+    over all their buckets.
     """
-    # One exchange by bucket serves the leaders and the join, one by text the pairs and their shingles.
-    buckets = buckets.repartition("bucket")
-    chance = F.xxhash64("node", "bucket", F.lit(turn))
-    if turn:
-        buckets_of = buckets.groupBy("bucket", "class").agg(F.max_by("node", chance).alias("node"), F.max_by("size", chance).alias("size"))
-        order = [F.xxhash64("class", "bucket", F.lit(turn))]
-    else:
-        buckets_of, order = buckets, [F.desc("copies"), chance]
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
-    leaders = buckets_of.withColumn("rank", rank).filter(F.col("rank") <= (how.leaders if turn else 1)).select(
-        "bucket", F.col("node").alias("leader"), F.col("size").alias("leader_size"), F.col("class").alias("leader_class")
-    )
-    t, led = buckets.alias("t"), leaders.alias("l")
+    first = F.struct("copies", F.xxhash64("node", "bucket").alias("chance"), "node", "size")
+    leaders = buckets.groupBy("bucket").agg(F.max(first).alias("l")).select("bucket", F.col("l.node").alias("leader"), F.col("l.size").alias("leader_size"))
     fits = F.least("size", "leader_size") >= how.similarity * F.greatest("size", "leader_size")
-    pairs = t.join(led, (F.col("t.bucket") == F.col("l.bucket")) & (F.col("class") != F.col("leader_class")) & fits)
-    # Two leaders of one bucket make one pair.
-    one, other = F.struct("node", "class"), F.struct(F.col("leader").alias("node"), F.col("leader_class").alias("class"))
-    ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    named = ends.select(F.col("a.node"), F.col("b.node").alias("leader"), F.col("a.class"), F.col("b.class").alias("leader_class"))
-    return named.repartition("node").distinct()
+    pairs = buckets.join(leaders, "bucket").where((F.col("node") != F.col("leader")) & fits)
+    # Two leaders of one another make one pair.
+    return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
 
 
 def _slot_map(keys: DataFrame, slots: int = 1 << 26) -> np.ndarray:
@@ -294,32 +274,23 @@ def near_duplicates(docs: DataFrame, key: str, text: str, how: NearCopies = Near
     _shingle_sets(docs, key, text, buckets.select("row_key"), how).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    classes, compared, turn, last = spark.createDataFrame([], "node long, component long"), None, 0, False
-    while True:
-        placed = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-        pairs = _remaining(placed, sets, how) if last else _candidates(placed, how, turn)
-        if compared is not None:
-            pairs = pairs.join(compared, ["node", "leader"], "left_anti")
-        path = scratch_path(spark, "pairs")
-        pairs.write.parquet(path)
-        pairs = spark.read.parquet(path)
-        # A pair that was no link in an earlier turn isn't compared again.
-        compared = pairs.select("node", "leader") if compared is None else compared.union(pairs.select("node", "leader"))
+    def linked(pairs: DataFrame) -> DataFrame:
         path = scratch_path(spark, "links")
         _links(pairs, sets, how).write.parquet(path)
-        found = spark.read.parquet(path)
-        if found.isEmpty():
-            if last:
-                break
-            last = True
-            continue
-        joined = connected_components(found)
-        # A class that joins another takes its texts along; joined classes are themselves named by a text.
-        new = joined.toDF("component", "whole")
-        classes = classes.join(new, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined)
-        turn += 1
-        if last:
-            break
+        return connected_components(spark.read.parquet(path))
+
+    path = scratch_path(spark, "pairs")
+    _with_leaders(buckets, how).write.parquet(path)
+    compared = spark.read.parquet(path)
+    led = linked(compared.select("*", F.col("node").alias("class"), F.col("leader").alias("leader_class")))
+
+    placed = buckets.join(led, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    path = scratch_path(spark, "pairs")
+    _remaining(placed, sets, how).join(compared, ["node", "leader"], "left_anti").write.parquet(path)
+    joined = linked(spark.read.parquet(path))
+    # A class that joins another takes its texts along; joined classes are themselves named by a text.
+    new = joined.toDF("component", "whole")
+    classes = led.join(new, "component", "left").select("node", F.coalesce("whole", "component").alias("component")).union(joined)
 
     placed = rows.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     heads = placed.groupBy("class").agg(F.min("key").alias("class_id"), F.min_by("row_key", F.struct(F.col("key").isNull(), "key", "row_key")).alias("head"))

@@ -131,7 +131,7 @@ def test_near_copies_among_many_similar_texts(spark):
     rows = [(i, " ".join(w)) for i, w in enumerate(own)]
     rows += [(1000 + i, " ".join([*own[i][:-1], "changed"])) for i in range(0, 400, 50)]
     # With one register, unlike texts of the form share a bucket, where only a text and its changed copy are alike.
-    how = probminhash.NearCopies(bands=1, rows=1, leaders=1)
+    how = probminhash.NearCopies(bands=1, rows=1)
     found = probminhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", how).collect()
     assert all(r.class_id == r.doc_id % 1000 for r in found)
 
