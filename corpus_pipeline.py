@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meteoflow.llm import anchors, linefreq, probminhash, slackpack, toxicity
 from meteoflow.llm.queries import BYTE_VOCABULARY, read_table, vocabulary
 from meteoflow.llm.rows import other_columns, rebuilt, row_key
-from meteoflow.session import scratch_path
+from meteoflow.session import scratch_path, use_small_batches
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -26,6 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document of fewer than 50 words is poor, as is one that mostly repeats itself. Rows that
     repeat a document stay or go together.
     """
+    use_small_batches(spark)
     judged = linefreq.judge_documents(docs, "doc_id", "text", "source").filter("kept")
     rows = docs.select(row_key(docs, "doc_id", "text"), other_columns(docs, "text"), docs["text"].alias("whole"))
     kept = rows.join(judged.select("row_key", "boilerplate").dropDuplicates(["row_key"]), "row_key")
@@ -35,6 +36,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that score 0.5 or more for toxicity, learning from the labels of those at hand."""
+    use_small_batches(spark)
     channel = toxicity.Channel(toxicity.character_trigrams(docs, "text"))
     words = toxicity.learn_toxic_words(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic", channel)
     return rebuilt(toxicity.score_toxicity(docs, "text", words, channel).filter("toxicity < 0.5"), docs, "text")
@@ -42,6 +44,7 @@ def toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, the one with the smallest id."""
+    use_small_batches(spark)
     kept = probminhash.near_duplicates(docs, "doc_id", "text").filter("keep").select("row_key")
     rows = docs.select(row_key(docs, "doc_id", "text"), other_columns(docs, "text"), docs["text"].alias("text"))
     return rebuilt(rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]), docs, "text")
@@ -49,11 +52,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that stand in more than one place; every document stays."""
+    use_small_batches(spark)
     return rebuilt(anchors.remove_repeats(docs, "text", window=35), docs, "text")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 1024 ids."""
+    use_small_batches(spark)
     return slackpack.pack_documents(docs, "doc_id", "text", vocabulary(BYTE_VOCABULARY), end_id=0, size=1024)
 
 

@@ -38,6 +38,15 @@ def use_disk_state(spark: SparkSession) -> None:
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most a thousand, so that their buffers outside the heap stay small.
+
+    Executors keep the memory of the largest batches that they had.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def use_session_merging(spark: SparkSession) -> None:
     """Merge the rows of session windows where they are read, so that a busy place moves its spells, not its readings."""
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
