@@ -110,6 +110,31 @@ def hourly_suitability(clean: DataFrame, rules: HistoryRules = HistoryRules()) -
     )
 
 
+def climate_rollup(clean: DataFrame, rules: HistoryRules = HistoryRules()) -> DataFrame:
+    """Climate and travel suitability of all places, of countries and of cities, over all times, by month and by hour.
+
+    The columns of a level that takes all together are NULL. Observations are read once: sums per
+    city, month and hour are what all nine pairs of levels add up, so means are over observations.
+    """
+    finest = clean.groupBy("country", "city", F.month("event_time").alias("month"), "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("temperature").alias("temperature"),
+        F.sum("humidity").alias("humidity"),
+        F.count_if(F.col("condition_main") == "Clear").alias("clear"),
+        F.sum(R.suitability_tier(rules=rules)).alias("tier"),
+    )
+    levels = [[*place, *time] for place in ([], ["country"], ["country", "city"]) for time in ([], ["month"], ["hour"])]
+    keys = ["country", "city", "month", "hour"]
+    n = F.sum("n")
+    return finest.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(
+        n.alias("observations"),
+        (F.sum("temperature") / n).alias("avg_temp"),
+        (F.sum("humidity") / n).alias("avg_humidity"),
+        (F.sum("clear") / n).alias("clear_ratio"),
+        (F.sum("tier") / n).alias("avg_travel_score"),
+    )
+
+
 def best_travel_hours(hourly: DataFrame) -> DataFrame:
     """Per place, every hour of day tied at its best mean suitability tier.
 

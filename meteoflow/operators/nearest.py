@@ -63,12 +63,12 @@ def _square(distances: list[Column]) -> Column:
     return sum((d * d for d in distances), F.lit(0.0))
 
 
-def with_nearest(rows: DataFrame, places: DataFrame, key: str, name: str) -> DataFrame:
-    """Add to each row the nearest place at another position: ``nearest`` and ``distance_km``.
+def with_nearest(rows: DataFrame, places: DataFrame, key: str, name: str, elsewhere: bool = True) -> DataFrame:
+    """Add to each row the nearest place: ``nearest`` and ``distance_km``.
 
     Both tables have ``latitude`` and ``longitude``; ``key`` is unique in ``rows``, and ``name`` is
-    the column of ``places`` that ``nearest`` holds. Places with exactly the position of the row are
-    left out. Ties go to the least name. Both columns are NULL if the row has no valid position or
+    the column of ``places`` that ``nearest`` holds. If ``elsewhere``, places with exactly the position
+    of the row are left out. Ties go to the least name. Both columns are NULL if the row has no valid position or
     no place is left; places without a valid position are ignored.
     """
     use_checkpoint_dir(rows.sparkSession)
@@ -85,7 +85,7 @@ def with_nearest(rows: DataFrame, places: DataFrame, key: str, name: str) -> Dat
         near = _square([F.greatest(low - x, x - high, F.lit(0.0)) for x, low, high in sides])
         far = _square([F.greatest(F.abs(x - low), F.abs(x - high)) for x, low, high in sides])
         # A single place at the row's own position doesn't count, so it sets no bound.
-        bound = F.when((F.col("places") > 1) | (far > SLACK), far).otherwise(float("inf"))
+        bound = F.when((F.col("places") > 1) | (far > SLACK), far).otherwise(float("inf")) if elsewhere else far
         reached = inside.withColumn("near", near).where(F.col("near") <= F.col("bound") + SLACK)
         least = F.min(F.least("bound", bound)).over(Window.partitionBy("key"))
         reached = reached.withColumn("bound", least).where(F.col("near") <= F.col("bound") + SLACK)
@@ -93,8 +93,8 @@ def with_nearest(rows: DataFrame, places: DataFrame, key: str, name: str) -> Dat
 
     ends = known.withColumn("cell", _cell(LEVELS)).alias("b")
     a = left.alias("a")
-    elsewhere = (F.col("a.latitude") != F.col("b.latitude")) | (F.col("a.longitude") != F.col("b.longitude"))
+    counts = F.lit(not elsewhere) | (F.col("a.latitude") != F.col("b.latitude")) | (F.col("a.longitude") != F.col("b.longitude"))
     distance = great_circle_km([F.col(f"a.{c}") for c in AXES], [F.col(f"b.{c}") for c in AXES])
-    measured = a.join(ends, (F.col("a.cell") == F.col("b.cell")) & elsewhere).select("key", F.struct(distance.alias("distance_km"), "nearest").alias("best"))
+    measured = a.join(ends, (F.col("a.cell") == F.col("b.cell")) & counts).select("key", F.struct(distance.alias("distance_km"), "nearest").alias("best"))
     best = measured.groupBy("key").agg(F.min("best").alias("best"))
     return rows.join(best.withColumnRenamed("key", key), key, "left").select(*(rows[c] for c in rows.columns), "best.nearest", "best.distance_km")

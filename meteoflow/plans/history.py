@@ -66,6 +66,11 @@ def hourly_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hourly_suitability(_clean(spark, data_dir))
 
 
+def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate and suitability at every level of place and time, with totals."""
+    return H.climate_rollup(_clean(spark, data_dir))
+
+
 def best_travel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of day with each place's best mean suitability tier, all ties kept."""
     return H.best_travel_hours(H.hourly_suitability(_clean(spark, data_dir)))
@@ -163,6 +168,7 @@ JOBS = (
     "suitability_tier",
     "hourly_suitability",
     "best_travel_hours",
+    "climate_rollup",
     "suitability_matrix",
     "city_profile",
     "city_weather_radar",

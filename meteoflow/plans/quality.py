@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import quality as Q
-from meteoflow.session import use_utc
-from meteoflow.sources.tables import read_places, read_readings, read_responses
+from meteoflow.operators.names import place_name_map as place_names
+from meteoflow.session import scratch_path, use_checkpoint_dir, use_utc
+from meteoflow.sources.tables import read_history_table, read_places, read_readings, read_responses
 
 
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,18 @@ def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.daily_city_summary(read_readings(spark, data_dir))
 
 
+def place_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the polled place that each city name means as a table to join, and return it."""
+    use_utc(spark)
+    use_checkpoint_dir(spark)
+    path = scratch_path(spark, "place_name_map")
+    found = place_names(read_places(spark, data_dir), read_readings(spark, data_dir), read_history_table(spark, data_dir))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 JOBS = (
+    "place_name_map",
     "response_status_summary",
     "poll_coverage",
     "duplicate_readings_report",
