@@ -3,8 +3,9 @@
 A writer may hide a word by other characters, by blanks or points between its
 letters, or by repeated letters. Each such fragment is a lattice of letters
 that may have been meant, and a Viterbi search finds the likeliest reading
-under a character trigram model of the corpus. Words that can only be read one
-way are their own reading, so only suspect fragments are decoded.
+under a character trigram model of the corpus. Every word that can be read in more
+than one way is decoded, each spelling once. Neighbouring words are decoded together if
+their letters make one of the words that count.
 
 The words read, and their beginnings, are looked up in weights learnt from
 labelled documents; the strongest ones of a text give its score.
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.linefreq import measure
+from meteoflow.llm.pieces import spread
 from meteoflow.llm.rows import other_columns
-from meteoflow.llm.textscan import Texts, Words, fold_case, span_hashes, text_slices
+from meteoflow.llm.textscan import Texts, Words, fold_case, mix, powers, span_hashes, text_slices
 
 # Letters that a character may stand for.
 MEANT = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
@@ -69,7 +71,8 @@ class Channel:
     def _options(char: str, run: int) -> list[tuple[str, float]]:
         """What a run of one character may have been, with its log weight."""
         if char in MEANT:
-            return [(m * n, -1.0 - n) for m in MEANT[char] for n in range(1, min(run, 2) + 1)] + [(" ", -7.0)]
+            # Two look-alikes in a row are two letters; more of them may be one, drawn out.
+            return [(m * n, -9.0 if n < run == 2 else -2.0) for m in MEANT[char] for n in range(1, min(run, 2) + 1)] + [(" ", -12.0)]
         if char in BETWEEN or not char.isalpha():
             return [("", -0.5), (" ", 0.0)]
         return [(char, -3.0 if run == 2 else 0.0)] + ([(char * 2, 0.0)] if run > 1 else [])
@@ -93,58 +96,96 @@ class Channel:
                     if (x, y) not in after or after[x, y][0] < total:
                         after[x, y] = total, text + letters
             paths, at = after, end
-        return max((w + self.log[a][b][0], t) for (a, b), (w, t) in paths.items())[1]
+        return max((w + (self.log[a][b][0] if b else 0.0), t) for (a, b), (w, t) in paths.items())[1]
 
 
-def suspect_fragments(texts: Texts, lower: np.ndarray, words: Words) -> Iterator[tuple[int, str]]:
-    """Text number and content of each fragment that can be read in more than one way.
+def spelled_out(texts: Texts, lower: np.ndarray, words: Words) -> Iterator[tuple[int, str]]:
+    """Text number and content of each run of three or more words of one letter."""
+    text = words.texts()
+    if not len(text):
+        return
+    single = (words.end - words.start == 1) & (_LETTER | _LEET)[lower[words.start]]
+    heads = np.flatnonzero((np.diff(single.astype(np.int8), prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+    runs = np.append(heads[1:], len(text)) - heads
+    for at, run in zip(heads.tolist(), runs.tolist(), strict=True):
+        if single[at] and run > 2:
+            yield int(text[at]), " ".join(chr(b) for b in lower[words.start[at : at + run]])
+
 
-    These are words in which another character stands beside a letter for one, a letter occurs
-    three times running, or single letters are parted, and runs of three or more words of a letter.
+def ambiguous(lower: np.ndarray, words: Words) -> np.ndarray:
+    """Indexes of the words that can be read in more than one way.
+
+    These have a letter, and also a character that can stand for one, a letter that is written
+    twice, or a sign between two letters. Signs that close a sentence stand for nothing.
     """
     padded = np.concatenate([lower, np.zeros(3, np.uint8)])
     n = len(lower)
     now, one, two = (padded[i : i + n] for i in range(3))
     before = np.concatenate([[0], lower[:-1]]).astype(np.uint8) if n else lower
     letter = _LETTER[now]
-    leet = _LEET[now] & (_LETTER[one] | (_LETTER[before] & (one <= 0x20) & (now != ord("!")) & (before != now)))
-    thrice = (now == one) & (now == two) & letter & (now < 0x80)
+    closes = ((now == ord("!")) | (now == ord("|"))) & ((one <= 0x20) | (one == now))
+    twice = (now == one) & letter & (now < 0x80)
     parted = _GAP[now] & _GAP[two] & _LETTER[one] & _LETTER[before]
-    seen = np.concatenate([[0], np.cumsum(leet | thrice | parted)])
+    seen = np.concatenate([[0], np.cumsum((_LEET[now] & ~closes) | twice | parted)])
     letters = np.concatenate([[0], np.cumsum(letter)])
-    odd = (seen[words.end] > seen[words.start]) & (letters[words.end] > letters[words.start])
-    text = words.texts()
-    single = (words.end - words.start == 1) & (_LETTER | _LEET)[lower[words.start]] if len(text) else odd
-    heads = np.flatnonzero(np.diff(single.astype(np.int8), prepend=0) | (np.diff(text, prepend=-1) != 0))
-    runs = np.append(heads[1:], len(text)) - heads
-    for at, run in zip(heads.tolist(), runs.tolist(), strict=True):
-        if single[at] and run > 2:
-            yield int(text[at]), " ".join(chr(b) for b in lower[words.start[at : at + run]])
-    for at in np.flatnonzero(odd & ~single).tolist():
-        yield int(text[at]), lower[words.start[at] : words.end[at]].tobytes().decode("utf-8", "replace")
-
-
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word of letters: its text, and the hashes of the whole word and of its beginnings."""
+    return np.flatnonzero((seen[words.end] > seen[words.start]) & (letters[words.end] > letters[words.start]))
+
+
+def split_words(words: Words, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last of two or three neighbouring words whose letters together are a wanted word, by its hash."""
+    text, up, down = words.texts(), *powers(len(words.sums))
+    length = words.end - words.start
+    own = (words.sums[words.end] - words.sums[words.start]) * down[words.start]
+    joined, size = own, length
+    for more in (1, 2):
+        n = len(text) - more
+        if n <= 0:
+            return
+        joined = joined[:n] + up[size[:n]] * own[more:]
+        size = size[:n] + length[more:]
+        found = np.isin(mix(joined + size.astype(np.uint64)), wanted) & (text[:n] == text[more:])
+        yield from ((at, at + more) for at in np.flatnonzero(found).tolist())
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of letters, and of each the hashes of the whole word and of its beginnings."""
     plain = np.where(_LETTER[data], data, 0x20).astype(np.uint8)
     words = Texts(0, plain, offsets).words()
     columns = [words.hashes ^ np.uint64(1)]
     for size in _PREFIXES:
         columns.append(span_hashes(words.sums, words.start, np.minimum(words.end, words.start + size)))
-    return words.texts(), np.stack(columns, axis=1)
+    return words, np.stack(columns, axis=1)
 
 
-def read_words(texts: Texts, channel: Channel) -> tuple[np.ndarray, np.ndarray]:
-    """Features of the words as written, and of the suspect ones as read."""
+def read_words(texts: Texts, channel: Channel, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text and features of the words as written, and of those that are read as something else.
+
+    ``wanted`` are features of words that may be split into several.
+    """
     lower = fold_case(texts.data)
-    owner, features = _features(lower, texts.offsets)
-    found = [(i, channel.read(f)) for i, f in suspect_fragments(texts, lower, texts.words(lower))]
-    if not found:
-        return owner, features
-    raw = [(text + " ").encode() for _, text in found]
-    ends = np.cumsum([0, *map(len, raw)])
-    which, more = _features(np.frombuffer(b"".join(raw), np.uint8), ends)
-    return np.concatenate([owner, np.array([i for i, _ in found])[which]]), np.concatenate([features, more])
+    written, features = _features(lower, texts.offsets)
+    words = texts.words(lower)
+    odd = ambiguous(lower, words)
+    _, first, reading = np.unique(words.hashes[odd], return_index=True, return_inverse=True)
+    spelled = [lower[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace") for i in odd[first].tolist()]
+    if wanted is not None and len(wanted):
+        text = written.texts()
+        split = [(int(text[a]), lower[written.start[a] : written.end[b]]) for a, b in split_words(written, wanted ^ np.uint64(1))]
+    else:
+        split = []
+    runs = [*spelled_out(texts, lower, words), *((i, raw.tobytes().decode("utf-8", "replace")) for i, raw in split)]
+    owner = np.concatenate([words.texts()[odd], np.array([i for i, _ in runs], np.int64)])
+    reading = np.concatenate([reading, len(spelled) + np.arange(len(runs))])
+    spelled += [fragment for _, fragment in runs]
+    if not spelled:
+        return written.texts(), features
+
+    read = [channel.read(fragment) for fragment in spelled]
+    # What reads as it is written has its features already.
+    raw = [(text if text != fragment else "").encode() + b" " for text, fragment in zip(read, spelled, strict=True)]
+    new, more = _features(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    count = np.diff(new.first)[reading]
+    return np.concatenate([written.texts(), np.repeat(owner, count)]), np.concatenate([features, more[spread(new.first[reading], count)]])
 
 
 def character_trigrams(docs: DataFrame, text: str) -> np.ndarray:
@@ -245,7 +286,7 @@ def learn_toxic_words(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in text_slices(batch.column(2)):
-                evidence = words.evidence(*read_words(t, channel), len(t))
+                evidence = words.evidence(*read_words(t, channel, words.keys), len(t))
                 yield pa.record_batch([batch.column(1).slice(t.row, len(t)).cast(pa.int64()), *map(pa.array, evidence.T.copy())], ["toxic", "a", "b", "c"])
 
     rows = np.array(sample.filter("not fit").mapInArrow(weigh, "toxic long, a double, b double, c double").collect(), float).reshape(-1, 4)
@@ -265,7 +306,7 @@ def score_toxicity(docs: DataFrame, text: str, words: ToxicWords, channel: Chann
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in text_slices(batch.column(1)):
-                scores = words.score(words.evidence(*read_words(t, channel), len(t)))
+                scores = words.score(words.evidence(*read_words(t, channel, words.keys), len(t)))
                 yield pa.record_batch([*batch.slice(t.row, len(t)).columns, pa.array(scores)], ["row", "text", "toxicity"])
 
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, text string, toxicity double")
