@@ -49,7 +49,9 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     Every field is NULL when the text as a whole isn't valid JSON. ``from_json`` alone keeps the
     fields that it read before a text breaks off, and takes any value for text.
     """
-    return _typed_text(F.from_json(F.when(is_json(text), text), _untyped_text(schema), STRICT), schema)
+    parsed = F.from_json(F.when(is_json(text), text), _untyped_text(schema), STRICT)
+    # As an element of an array the text is parsed once, not once for each field that is used.
+    return F.get(F.transform(F.array(parsed), lambda x: _typed_text(x, schema)), 0)
 
 
 def primary_condition(weather: Column, field: str) -> Column:
