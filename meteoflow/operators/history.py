@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meteoflow.config import HistoryRules, PromotionRules
+from meteoflow.config import AlertRules, HistoryRules, PromotionRules
 from meteoflow.functions import rules as R
 from meteoflow.functions.numeric import round_half_even, text_to_double
 from meteoflow.functions.text import number_text, strategy_label, text_or_empty
@@ -135,6 +135,51 @@ def climate_rollup(clean: DataFrame, rules: HistoryRules = HistoryRules()) -> Da
     )
 
 
+def alert_threshold_sweep(
+    clean: DataFrame,
+    hot_above: Sequence[int] = range(26, 35),
+    cold_below: Sequence[int] = range(10, 21),
+    humid_above: Sequence[int] = range(60, 91, 5),
+    rules: AlertRules = AlertRules(),
+) -> DataFrame:
+    """How many observations would carry each discomfort flag, for every combination of limits.
+
+    Observations are read once: all that lie between the same limits are counted together, and only these
+    counts, at most one per combination and step, are compared with the combinations.
+    """
+    limits = {"hot": sorted(set(hot_above)), "cold": sorted(set(cold_below)), "humid": sorted(set(humid_above))}
+
+    def above(value: str, steps: list[int]) -> Column:
+        return sum(((F.col(value) > step).cast("int") for step in steps), F.lit(0))
+
+    def below(value: str, steps: list[int]) -> Column:
+        return sum(((F.col(value) < step).cast("int") for step in steps), F.lit(0))
+
+    counted = clean.groupBy(
+        F.col("condition_main").isin(list(rules.severe_conditions)).alias("is_severe"),
+        above("temperature", limits["hot"]).alias("hot_passed"),
+        below("temperature", limits["cold"]).alias("cold_passed"),
+        above("humidity", limits["humid"]).alias("humid_passed"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    combined = clean.sparkSession.range(1)
+    for name, steps in limits.items():
+        combined = combined.select("*", F.posexplode(F.array(*[F.lit(s).cast("int") for s in steps])).alias(f"{name}_rank", f"{name}_limit"))
+
+    flag = (
+        F.when(F.col("is_severe"), "severe")
+        .when(F.col("hot_passed") > F.col("hot_rank"), "hot")
+        .when(F.col("cold_passed") >= len(limits["cold"]) - F.col("cold_rank"), "cold")
+        .when(F.col("humid_passed") > F.col("humid_rank"), "humid")
+        .when(F.col("n").isNotNull(), "comfortable")
+    )
+    # Both sides are bounded by the number of limits. Without observations every combination still has its row.
+    both = combined.join(F.broadcast(counted), F.lit(True), "left").withColumn("flag", flag)
+    flags = ("severe", "hot", "cold", "humid", "comfortable")
+    return both.groupBy(F.col("hot_limit").alias("hot_above"), F.col("cold_limit").alias("cold_below"), F.col("humid_limit").alias("humid_above")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("flag") == f, F.col("n"))), F.lit(0)).alias(f) for f in flags]
+    )
+
+
 def best_travel_hours(hourly: DataFrame) -> DataFrame:
     """Per place, every hour of day tied at its best mean suitability tier.
 

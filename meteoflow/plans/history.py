@@ -71,6 +71,11 @@ def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.climate_rollup(_clean(spark, data_dir))
 
 
+def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discomfort flags of all observations under other heat, cold and humidity limits."""
+    return H.alert_threshold_sweep(_clean(spark, data_dir))
+
+
 def best_travel_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of day with each place's best mean suitability tier, all ties kept."""
     return H.best_travel_hours(H.hourly_suitability(_clean(spark, data_dir)))
@@ -169,6 +174,7 @@ JOBS = (
     "hourly_suitability",
     "best_travel_hours",
     "climate_rollup",
+    "alert_threshold_sweep",
     "suitability_matrix",
     "city_profile",
     "city_weather_radar",
