@@ -3,9 +3,8 @@
 Every way to cut a word into pieces of an existing vocabulary counts, weighted
 by the product of its pieces' probabilities. A forward recursion in log space
 over the bytes of a word adds them all up. The vocabulary's own scores give the
-first weights; one pass of expectation over all training documents turns them
-into the pieces' expected shares of the corpus. A word met in training is also a
-piece as a whole, weighted by its own share.
+first weights; passes of expectation over the words of all training documents
+turn them into the pieces' expected shares of the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from meteoflow.session import scratch_path
 _FILTER_BITS = 19
 _BLOCK_BYTES = 1 << 16
 _WORDS_AT_ONCE = 500_000
+_BATCH_WORDS, _BATCH_BYTES = 10_000, 1 << 20
+_LEAST_SHARE = 1e-3
 LOG10 = float(np.log(10))
 
 
@@ -177,49 +178,82 @@ class WordCounts:
         self.keys = np.insert(self.keys, place[new], keys[new])
         self.counts = np.append(self.counts, counts[new])
 
-    def expected(self, lattice: PieceLattice) -> np.ndarray:
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """The words with the blank before them, and their counts."""
         data, length = (np.concatenate(x) for x in zip(*self.spelled, strict=True))
-        return lattice.expected(data, length, self.counts)
+        ends, raw = np.cumsum(length), data.tobytes()
+        cuts = np.flatnonzero(np.diff(np.arange(len(ends)) // _BATCH_WORDS + ends // _BATCH_BYTES, prepend=-1)).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(ends)], strict=False):
+            words = [raw[e - n : e] for e, n in zip(ends[a:b].tolist(), length[a:b].tolist(), strict=True)]
+            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(self.counts[a:b])], ["word", "n"])
 
 
-def train_pieces(docs: DataFrame, text: str, vocabulary: str) -> tuple[list[bytes], np.ndarray, int]:
-    """Pieces with their log probabilities, and the number of tokens, from one pass of expectation.
+def distinct_words(docs: DataFrame, text: str) -> DataFrame:
+    """All distinct words in lower case, each after a blank, with their counts; NULL counts the documents.
 
-    The pass covers all documents; only one number per piece reaches Spark's driver. The last
-    probability is that of a document's end. Pieces that no document holds are left out.
+    Tasks first count their own words, so a frequent word is one row per task.
     """
-    pieces, weights = vocabulary_weights(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, found = PieceLattice(pieces, weights), WordCounts()
-        share, ends, tokens = np.zeros(len(pieces)), 0, 0
+        found, ends = WordCounts(), 0
         for batch in batches:
             for t in text_slices(batch.column(0)):
                 lower = fold_case(t.data)
-                words = t.words(lower)
-                ends, tokens = ends + len(t), tokens + len(t) + len(words.hashes)
-                found.add(lower, words)
+                ends += len(t)
+                found.add(lower, t.words(lower))
                 if len(found.keys) > _WORDS_AT_ONCE:
-                    share += found.expected(lattice)
+                    yield from found.batches()
                     found = WordCounts()
-        share += found.expected(lattice)
-        yield pa.record_batch([pa.array(np.arange(len(pieces) + 2)), pa.array(np.append(share, [ends, tokens]))], ["piece", "share"])
+        yield from found.batches()
+        yield pa.record_batch([pa.array([None], pa.binary()), pa.array([ends])], ["word", "n"])
+
+    return docs.select(docs[text]).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    found = docs.select(docs[text]).mapInArrow(run, "piece long, share double").groupBy("piece").agg(F.sum("share").alias("share"))
-    share = np.zeros(len(pieces) + 2)
-    for piece, value in found.collect():
+def expected_pieces(words: DataFrame, pieces: list[bytes], weights: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in all words; one number per piece reaches Spark's driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, share = PieceLattice(pieces, weights), np.zeros(len(pieces))
+        for batch in batches:
+            length = pa.compute.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64)
+            data = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8)
+            share += lattice.expected(data, length, batch.column(1).to_numpy(zero_copy_only=False))
+        used = np.flatnonzero(share)
+        yield pa.record_batch([pa.array(used), pa.array(share[used])], ["piece", "share"])
+
+    share = np.zeros(len(pieces))
+    for piece, value in words.mapInArrow(run, "piece long, share double").groupBy("piece").agg(F.sum("share")).collect():
         share[piece] = value
-    seen = np.array([n > 0 or len(p) == 1 for n, p in zip(share, pieces, strict=False)])
-    parts = np.append(share[:-2][seen], share[-2]) + 0.01
-    return [p for p, s in zip(pieces, seen, strict=True) if s], np.log(parts / parts.sum()), round(share[-1])
+    return share
 
 
-def score_documents(docs: DataFrame, text: str, learn: str, vocabulary: str, spelled: float = 0.1) -> DataFrame:
-    """Score every text under the piece model, beside a smoothed word unigram model.
+def train_pieces(docs: DataFrame, text: str, vocabulary: str, passes: int = 6) -> tuple[list[bytes], np.ndarray]:
+    """Pieces with their log probabilities, from passes of expectation over the words of all documents.
 
-    ``spelled`` is the share of probability for words cut into pieces; the rest is for words
-    of the training documents as single pieces.
+    The last probability is that of a document's end. Pieces that are hardly expected
+    anywhere are left out, but for single bytes.
+    """
+    pieces, weights = vocabulary_weights(vocabulary)
+    path = scratch_path(docs.sparkSession, "distinct_words")
+    distinct_words(docs, text).write.parquet(path)
+    counted = docs.sparkSession.read.schema("word binary, n long").parquet(path)
+    ends = counted.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
+    words = counted.where("word IS NOT NULL")
+    for _ in range(passes):
+        share = expected_pieces(words, pieces, weights)
+        seen = np.array([n > _LEAST_SHARE or len(p) == 1 for n, p in zip(share, pieces, strict=True)])
+        pieces = [p for p, s in zip(pieces, seen, strict=True) if s]
+        parts = np.append(share[seen], ends) + 0.01
+        weights = np.log(parts / parts.sum())
+        end, weights = weights[-1], weights[:-1]
+    return pieces, np.append(weights, end)
+
+
+def score_documents(docs: DataFrame, text: str, learn: str, vocabulary: str, passes: int = 6) -> DataFrame:
+    """Score every text under the piece model, beside a smoothed word unigram model.
 
+    A text's score is the likelihood of all segmentations of its words, and of its end.
     ``learn`` names a boolean column: both models learn from the rows where it is true. Tokens
     are the words in lower case (A-Z) and one end. Columns: ``row``, a struct of the other
     columns of ``docs`` (c0, c1, ...); ``n_tokens``; ``n_known``, tokens seen in training;
@@ -229,7 +263,7 @@ def score_documents(docs: DataFrame, text: str, learn: str, vocabulary: str, spe
     each. Without any row to learn from, pieces are equally likely and no token is known.
     """
     spark = docs.sparkSession
-    pieces, weights, tokens_learnt = train_pieces(docs.filter(docs[learn]), text, vocabulary)
+    pieces, weights = train_pieces(docs.filter(docs[learn]), text, vocabulary, passes)
     count = number_of_chunks(docs, text)
     names = [c for c in docs.columns if c != text]
     chunks = in_chunks(docs, text, count)
@@ -267,9 +301,6 @@ def score_documents(docs: DataFrame, text: str, learn: str, vocabulary: str, spe
             if len(known):
                 spot = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 seen = np.where(known[spot] == keys, totals[spot], 0)
-            with np.errstate(divide="ignore"):
-                whole = np.log((1 - spelled) * seen / max(tokens_learnt, 1))
-            value = np.logaddexp(whole, np.log(spelled) + value)
             text_of, n = words.texts(), len(t)
             columns[0].append(np.diff(words.first))
             columns[1].append(np.bincount(text_of, weights=(seen > 0)[which], minlength=n))

@@ -172,6 +172,30 @@ def test_document_scores(spark):
     assert found == expected
 
 
+def test_document_score_adds_all_segmentations(spark):
+    texts = ["Banana ban", "ana\n\nna", "", None, "zß ban"]
+    docs = spark.createDataFrame([(i, t, i != 1) for i, t in enumerate(texts)], "id long, text string, learn boolean")
+    pieces, weights = lattice.train_pieces(docs.filter("learn"), "text", PIECES, 3)
+    weight = dict(zip(pieces, np.exp(weights[:-1]), strict=True))
+    assert math.isclose(np.exp(weights).sum(), 1)
+
+    def likelihood(word: bytes) -> float:
+        """Sum over every first piece of all that may follow."""
+        return sum(weight.get(word[:n], 0) * likelihood(word[n:]) for n in range(1, len(word) + 1)) if word else 1.0
+
+    for r in lattice.score_documents(docs, "text", "learn", PIECES, 3).collect():
+        words = (texts[r.row.c0] or "").lower().split()
+        assert math.isclose(r.score, (sum(math.log(likelihood(b" " + w.encode())) for w in words) + weights[-1]) / math.log(10))
+
+
+def test_distinct_words_are_counted_whole(spark):
+    rows = documents()
+    docs = spark.createDataFrame([r[:2] for r in rows], "id long, text string").repartition(5)
+    fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    expected = Counter((" " + w).encode() for r in rows for w in WORD.findall((r[1] or "").translate(fold)))
+    assert {r.word and bytes(r.word): r.n for r in lattice.distinct_words(docs, "text").collect()} == {**expected, None: len(rows)}
+
+
 def test_top_k_search(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, v) for i, v in enumerate(np.round(rng.normal(size=(300, 12)), 2).tolist())]
