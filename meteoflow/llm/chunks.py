@@ -1,10 +1,13 @@
 """Counts over a whole corpus, gathered from and given back to chunks of documents.
 
-A chunk is some MB of text that one task holds. It sends each of its distinct
-64-bit keys once, with its count, packed into one array per bucket of the key
-space; a bucket adds the counts of all chunks and returns each chunk's keys
-with their totals. So a key that fills a third of the corpus is one entry per
-chunk, and no row per word ever exists.
+A chunk is some MB of text that one task holds. Its distinct 64-bit keys go to
+buckets of the key space, which add the counts of all chunks and return each
+key's total. Chunks don't write to every bucket, as that would make as many
+rows as the square of their number. They form teams, about as many as a team has
+chunks, and a relay of each team handles one part of the key space: it adds up
+its team's counts, sends them on to the buckets of its part, and hands the
+totals back to the chunks. So a row holds many keys at every size of a corpus,
+and a key that fills a third of it is one entry per chunk.
 """
 
 from __future__ import annotations
@@ -49,76 +52,115 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[heads], np.add.reduceat(counts, heads)
 
 
-def _send(chunk: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket that the chunk has keys in. Keys are sorted; a bucket is a range of them."""
-    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    heads = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
-    ends = np.append(heads[1:], len(keys))
-    cut = [slice(a, b) for a, b in zip(heads.tolist(), ends.tolist(), strict=True)]
-    yield pa.record_batch(
-        [
-            pa.array([chunk] * len(cut), pa.int64()),
-            pa.array(bucket[heads].astype(np.int64)),
-            pa.array([keys[c].tobytes() for c in cut], pa.binary()),
-            pa.array([counts[c].astype(np.uint32).tobytes() for c in cut], pa.binary()),
-        ],
-        ["chunk", "bucket", "keys", "counts"],
-    )
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: leading zeros lie together and compress away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def total_counts(chunks: DataFrame, keys_of: KeysOf, buckets: int, least: int = 1, also: DataFrame | None = None) -> DataFrame:
-    """For every chunk, its keys whose total over all chunks is ``least`` or more, and these totals.
+def _numbers(planes: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
-    ``first`` counts the keys that no earlier row has, so its sum is the number of distinct keys.
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending keys as their differences, and their counts."""
+    return _planes(np.diff(keys, prepend=np.uint64(0))), _planes(counts.astype(np.int64))
+
+
+def _unpacked(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for keys, counts in zip(table["keys"], table["counts"], strict=True):
+        yield np.cumsum(_numbers(keys), dtype=np.uint64), _numbers(counts).view(np.int64)
+
+
+def _together(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows, one row after the other, and their counts."""
+    pairs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *_unpacked(table)]
+    return np.concatenate([k for k, _ in pairs]), np.concatenate([n for _, n in pairs])
+
+
+def _by_range(keys: np.ndarray, counts: np.ndarray, ranges: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Ascending keys cut at the borders of equal ranges of the key space; ranges without keys are left out."""
+    place = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    heads = np.flatnonzero(np.diff(place, prepend=-1))
+    for a, b in zip(heads.tolist(), np.append(heads[1:], len(keys)).tolist(), strict=True):
+        yield int(place[a]), *_packed(keys[a:b], counts[a:b])
+
+
+def _table(rows: list[tuple], columns: str) -> pa.Table:
+    """Rows as a table of the columns that a Spark schema names."""
+    types = {"long": pa.int64(), "binary": pa.binary()}
+    fields = [(name, types[kind]) for name, kind in (c.split() for c in columns.split(", "))]
+    return pa.table([pa.array([r[i] for r in rows], t) for i, (_, t) in enumerate(fields)], schema=pa.schema(fields))
+
+
+def total_counts(chunks: DataFrame, keys_of: KeysOf, count: int, least: int = 1, also: DataFrame | None = None) -> DataFrame:
+    """For every chunk, its keys whose total over all ``count`` chunks is ``least`` or more, and these totals.
+
+    ``first`` sums up to the number of distinct keys.
 
     ``keys_of`` gives a chunk's keys, which may repeat, and their counts. With ``also``, an
     earlier result for the same chunks, it takes that result's keys and counts as well.
     """
-    sent = "chunk long, bucket long, keys binary, counts binary"
-    empty = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]).empty_table()
+    width = math.isqrt(count - 1) + 1 if count > 1 else 1
+    to_relays = "team long, part long, chunk long, keys binary, counts binary"
+    to_buckets = "bucket long, team long, part long, keys binary, counts binary"
+    to_teams = "team long, part long, keys binary, counts binary, first long"
 
-    def alone(table: pa.Table) -> pa.Table:
-        keys, counts = summed(*keys_of(table))
-        return pa.Table.from_batches(_send(table["chunk"][0].as_py(), keys, counts, buckets))
+    def from_chunk(table: pa.Table, *found: np.ndarray) -> pa.Table:
+        chunk = table["chunk"][0].as_py()
+        parts = _by_range(*summed(*keys_of(table, *found)), width)
+        return _table([(chunk % width, part, chunk, *packed) for part, *packed in parts], to_relays)
 
     def beside(table: pa.Table, found: pa.Table) -> pa.Table:
-        if not len(table) or not len(found):
-            return empty
-        keys, counts = summed(*keys_of(table, *received(found)))
-        return pa.Table.from_batches(_send(table["chunk"][0].as_py(), keys, counts, buckets))
+        return from_chunk(table, *received(found)) if len(table) and len(found) else _table([], to_relays)
+
+    def gather(table: pa.Table) -> pa.Table:
+        team, part = table["team"][0].as_py(), table["part"][0].as_py()
+        buckets = _by_range(*summed(*_together(table)), width * width)
+        return _table([(bucket, team, part, *packed) for bucket, *packed in buckets], to_buckets)
 
     def bucket_totals(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-        counts = [np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in table["counts"]]
-        known, totals = summed(np.concatenate(keys), np.concatenate(counts))
+        known, totals = summed(*_together(table))
         known, totals = known[totals >= least], totals[totals >= least]
-        out: list[list] = [[], [], [], []]
-        fresh = np.ones(len(known), bool)
-        for chunk, own in zip(table["chunk"].to_pylist(), keys, strict=True):
-            at = np.searchsorted(known, own)
-            at = at[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == own)] if len(known) else at[:0]
+        fresh, rows = np.ones(len(known), bool), []
+        for team, part, (keys, _) in zip(table["team"].to_pylist(), table["part"].to_pylist(), _unpacked(table), strict=True):
+            at = _places(keys, known)
             if len(at):
-                for column, value in zip(out, (chunk, known[at].tobytes(), totals[at].tobytes(), int(fresh[at].sum())), strict=True):
-                    column.append(value)
+                rows.append((team, part, *_packed(known[at], totals[at]), int(fresh[at].sum())))
                 fresh[at] = False
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.int64()]
-        return pa.table([pa.array(c, t) for c, t in zip(out, types, strict=True)], ["chunk", "keys", "counts", "first"])
+        return _table(rows, to_teams)
+
+    def hand_back(sent: pa.Table, found: pa.Table) -> pa.Table:
+        known, totals = received(found)
+        first, rows = sum(found["first"].to_pylist()), []
+        for chunk, (keys, _) in zip(sent["chunk"].to_pylist(), _unpacked(sent), strict=True):
+            at = _places(keys, known)
+            if len(at):
+                rows.append((chunk, *_packed(known[at], totals[at]), first))
+                first = 0
+        return _table(rows, COUNTS)
 
     if also is None:
-        keyed = chunks.groupBy("chunk").applyInArrow(alone, sent)
+        sent = chunks.groupBy("chunk").applyInArrow(from_chunk, to_relays)
     else:
-        keyed = chunks.groupBy("chunk").cogroup(also.groupBy("chunk")).applyInArrow(beside, sent)
-    return keyed.groupBy("bucket").applyInArrow(bucket_totals, COUNTS)
+        sent = chunks.groupBy("chunk").cogroup(also.groupBy("chunk")).applyInArrow(beside, to_relays)
+    relays = sent.groupBy("team", "part")
+    totals = relays.applyInArrow(gather, to_buckets).groupBy("bucket").applyInArrow(bucket_totals, to_teams)
+    return relays.cogroup(totals.groupBy("team", "part")).applyInArrow(hand_back, COUNTS)
 
 
 def received(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that a chunk got back, in ascending order, and their totals."""
-    keys = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in found["keys"])])
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in found["counts"])])
+    """The keys that came back, in ascending order, and their totals."""
+    keys, counts = _together(found)
     order = np.argsort(keys)
     return keys[order], counts[order]
 
 
+def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where those keys stand that are among the known ones, which ascend."""
+    at = np.searchsorted(known, keys)
+    return at[among(keys, known)]
+
+
 def among(values: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     """Which values are among the keys."""
     if not len(sorted_keys):
