@@ -54,7 +54,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _planes(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes, and so on: leading zeros lie together and compress away."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def _numbers(planes: pa.Scalar) -> np.ndarray:
@@ -151,7 +151,7 @@ def total_counts(chunks: DataFrame, keys_of: KeysOf, count: int, least: int = 1,
 def received(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys that came back, in ascending order, and their totals."""
     keys, counts = _together(found)
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")  # merges the rows, each of which ascends already
     return keys[order], counts[order]
 
 
