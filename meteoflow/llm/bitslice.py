@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BLOCK_ROWS = 65_536
-QUERIES_TOGETHER = 128
+# A task holds one block and one group of queries. An index is built once for each pair of them, so groups are large.
+BLOCK_ROWS = 16_384
+QUERIES_TOGETHER = 8_192
 
 
 class SlicedBlock:
@@ -111,16 +112,16 @@ def quantised(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFram
     )
 
 
-def _packed(rows: DataFrame, part: str, parts: int) -> DataFrame:
-    """One row per part: its ids, and its values as one array."""
+def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and values of rows of one length."""
+    values = table["values"].combine_chunks().flatten().to_numpy()
+    return table["id"].to_numpy(), values.reshape(len(table), -1)
 
-    def pack(table: pa.Table) -> pa.Table:
-        values = table["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        columns = [table["size"][:1], table[part][:1], pa.array([table["id"].to_numpy().tobytes()]), pa.array([values.astype(np.int64).tobytes()])]
-        return pa.table(columns, ["size", part, f"{part}_ids", f"{part}_values"])
 
-    placed = rows.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)))
-    return placed.groupBy("size", part).applyInArrow(pack, f"size int, {part} long, {part}_ids binary, {part}_values binary")
+def _copied(rows: DataFrame, own: str, groups: int, other: str, copies: int) -> DataFrame:
+    """Deal rows over groups by their id, and copy each row for every group of the other side."""
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(groups)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int, scale: int = 256) -> DataFrame:
@@ -142,19 +143,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int,
     def search(table: pa.Table, questions: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if len(table) and len(questions):
-            ids, values = (np.frombuffer(table[c][0].as_buffer(), np.int64) for c in ("block_ids", "block_values"))
-            block = SlicedBlock(ids, values.reshape(len(ids), -1))
-            own, weights = (np.frombuffer(questions[c][0].as_buffer(), np.int64) for c in ("part_ids", "part_values"))
-            for query, weight in zip(own.tolist(), weights.reshape(len(own), -1), strict=True):
+            block = SlicedBlock(*_matrix(table))
+            own, weights = _matrix(questions)
+            for query, weight in zip(own.tolist(), weights, strict=True):
                 best, score = block.best(query, weight, k)
                 for column, part in zip(found, (np.full(len(best), query), best, score), strict=True):
                     column.append(part)
         return pa.table([pa.array(np.concatenate(c)) for c in found], ["query_id", "vec_id", "score"])
 
-    # Whole blocks and whole groups of queries are copied, one row each, so that every pair has a task.
-    left = _packed(index, "block", blocks).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    right = _packed(asked, "part", parts).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     pair = ["size", "block", "part"]
+    left = _copied(index, "block", blocks, "part", parts).repartition(blocks * parts, *pair)
+    right = _copied(asked, "part", parts, "block", blocks).repartition(blocks * parts, *pair)
     found = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

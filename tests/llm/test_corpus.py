@@ -218,3 +218,18 @@ def test_no_documents(spark):
     assert linefreq.judge_documents(none, "doc_id", "text", "source").count() == 0
     assert probminhash.near_duplicates(none, "doc_id", "text").count() == 0
     assert lattice.score_documents(none.selectExpr("doc_id", "text", "true AS learn"), "text", "learn", PIECES).count() == 0
+
+
+def test_search_over_many_blocks_moves_rows_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(bitslice, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(bitslice, "QUERIES_TOGETHER", 20)
+    values = np.random.default_rng(3).integers(-128, 128, (200, 8))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate((values / 256).tolist())], "vec_id long, v array<double>")
+    best = bitslice.top_k(table, table.filter("vec_id % 4 = 0"), "vec_id", "v", k=3)
+    # No record holds a whole block, which would outgrow the memory of a task that gets many copies.
+    assert "FlatMapGroupsInArrow" not in best._jdf.queryExecution().executedPlan().toString()
+    expected = set()
+    for query in range(0, 200, 4):
+        ranked = sorted((-int(values[query] @ values[i]), i) for i in range(200) if i != query)[:3]
+        expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(ranked, 1)}
+    assert {tuple(r) for r in best.collect()} == expected
