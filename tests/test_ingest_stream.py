@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meteoflow.schema import MESSAGE_SCHEMA
 from meteoflow.sources.messages import read_message_stream
 from meteoflow.streaming.ingest import await_all, start_ingest
+from meteoflow.streaming.sinks import print_batches
 
 # A weather document made up for the test.
 DOC = {"name": "Oslo", "dt": 1704110400, "main": {"temp": 1.5, "feels_like": 0.5, "humidity": 80}, "weather": []}
@@ -70,3 +71,14 @@ def test_empty_topic_gives_an_empty_table(spark, tmp_path):
     empty.write.parquet(str(data / "weather_messages.parquet"))
     out = ingest_weather_stream(spark, str(data))
     assert out.count() == 0 and out.columns[:2] == ["partition", "offset"]
+
+
+def test_echo_fetches_only_the_rows_that_it_prints(spark, tmp_path, capsys):
+    src = str(tmp_path / "topic")
+    _write(spark, src, "a", range(0, 500))
+    # A row after those that are printed can't be computed, so a sink that gathers the whole batch fails.
+    far = F.when(F.col("offset") >= 400, F.raise_error(F.lit("fetched"))).otherwise(F.repeat(F.lit("long"), 50))
+    rows = read_message_stream(spark, files=src).select("offset", far.alias("text"))
+    print_batches(rows, str(tmp_path / "ck"), rows=3, available_now=True).awaitTermination()
+    printed = capsys.readouterr().out
+    assert printed.count("long" * 50) == 3 and "only showing top 3 rows" in printed
