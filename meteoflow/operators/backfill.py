@@ -2,14 +2,18 @@
 
 A 30-minute window sliding every 5 minutes holds six 5-minute panes. Rows
 are first reduced to one partial aggregate per (place, pane) -- sums, counts,
-maxima and the latest non-NULL values with their ordering keys -- and only
-those partials are copied into the six windows that contain each pane. The
-copy factor applies to the reduced rows instead of every reading, and both
-shuffles are keyed by place and time, so a busy place spreads over many tasks.
+maxima and the latest non-NULL values with their ordering keys. The panes are
+then dealt by place and stretch of time, and copied into the six windows that
+contain each only where these are summed up: the copies never move between
+tasks. Both shuffles are keyed by place and time, so a busy place spreads over
+many tasks, and the number of tasks grows with the rows, so none outgrows its
+memory.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,27 @@ from meteoflow.operators import live as L
 _MEANS = ("temperature", "humidity", "visibility", "cloudiness")
 _LATEST = ("condition_main", "latitude", "longitude", "country", "timestamp_readable")
 
+ROWS_PER_TASK = 1 << 16
+# Panes of one place that share a task: six hours of 5 minutes. Only the panes at the edge are sent to two tasks.
+STRETCH = 72
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share the work on so many rows."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def in_windows(panes: DataFrame, pane: str, copies: int, tasks: int) -> DataFrame:
+    """Each pane once per window that holds it. ``end`` numbers the pane after the window's last one.
+
+    Rows of a place and window share a task, so that grouping by ``city``, ``stretch`` and ``end`` moves none.
+    """
+    first, last = F.col(pane) + 1, F.col(pane) + copies
+    stretches = F.sequence(F.floor(first / STRETCH), F.floor(last / STRETCH))
+    dealt = panes.withColumn("stretch", F.explode(stretches)).repartition(tasks, "city", "stretch")
+    begin = F.col("stretch") * STRETCH
+    return dealt.withColumn("end", F.explode(F.sequence(F.greatest(first, begin), F.least(last, begin + STRETCH - 1))))
+
 
 def _latest_struct(c: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp"), F.col("seq"), F.col(c).alias("v")))
@@ -38,19 +63,17 @@ def sliding_window_summaries(readings: DataFrame, spec: WindowSpec = WindowSpec(
         partial_aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
     for c in _LATEST:
         partial_aggs.append(F.max(_latest_struct(c)).alias(f"_l_{c}"))
-    panes = rows.groupBy("city", "_pane").agg(*partial_aggs)
-    # Pane p lies in the windows starting at panes p - k for k = 0 .. panes_per_window - 1.
-    spread = panes.withColumn(
-        "_start", F.explode(F.sequence(F.col("_pane") - (panes_per_window - 1), F.col("_pane")))
-    )
+    tasks = tasks_for(readings)
+    panes = rows.repartition(tasks, "city", "_pane").groupBy("city", "_pane").agg(*partial_aggs)
+    spread = in_windows(panes, "_pane", panes_per_window, tasks)
     final_aggs = [F.max("_wind").alias("wind_speed")]
     for c in _MEANS:
         final_aggs.append(F.try_divide(F.sum(f"_s_{c}"), F.sum(f"_n_{c}")).alias(c))
     for c in _LATEST:
         final_aggs.append(F.max(f"_l_{c}")["v"].alias(c))
-    windows = spread.groupBy("city", "_start").agg(*final_aggs)
-    start = F.timestamp_seconds(F.col("_start") * step)
-    end = F.timestamp_seconds((F.col("_start") + panes_per_window) * step)
+    windows = spread.groupBy("city", "stretch", "end").agg(*final_aggs)
+    start = F.timestamp_seconds((F.col("end") - panes_per_window) * step)
+    end = F.timestamp_seconds(F.col("end") * step)
     return windows.select(
         start.alias("window_start"),
         end.alias("window_end"),
