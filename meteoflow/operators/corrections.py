@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteoflow.config import AlertRules, WindowSpec
 from meteoflow.functions.rules import discomfort_flag
 from meteoflow.functions.time import in_calendar
+from meteoflow.operators.backfill import in_windows, tasks_for
 from meteoflow.operators.positions import with_prior_max
 from meteoflow.sources.filesystem import path_exists
 
@@ -57,16 +58,18 @@ def late_window_corrections(
     pane = F.floor(F.col("timestamp") / step)
     closed = F.floor((F.col("newest") - spec.watermark_minutes * 60) / step) - pane
     late = F.when(closed > 0, F.least(closed, F.lit(copies))).otherwise(0)
-    panes = placed.groupBy("city", pane.alias("pane"), late.alias("late")).agg(
+    tasks = tasks_for(readings)
+    dealt = placed.select("*", pane.alias("pane"), late.alias("late")).repartition(tasks, "city", "pane")
+    panes = dealt.groupBy("city", "pane", "late").agg(
         F.count(F.lit(1)).alias("rows"),
         *[f(c).alias(f"{c}_{n}") for c in ("temperature", "humidity") for n, f in (("sum", F.sum), ("count", F.count))],
         F.max("wind_speed").alias("wind_speed"),
         F.max(F.when(F.col("condition_main").isNotNull(), F.struct("timestamp", "seq", "condition_main"))).alias("condition"),
     )
-    spread = panes.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     windows = (
-        spread.groupBy("city", (F.col("pane") + F.col("copy")).alias("end"))
-        .agg(*_summary(F.lit(True), ""), *_summary(F.col("copy") > F.col("late"), "published_"))
+        in_windows(panes, "pane", copies, tasks)
+        .groupBy("city", "stretch", "end")
+        .agg(*_summary(F.lit(True), ""), *_summary(F.col("end") - F.col("pane") > F.col("late"), "published_"))
         .where(F.col("rows") > F.col("published_rows"))
     )
     published = discomfort_flag("published_temperature", "published_humidity", "published_condition_main", rules)

@@ -7,12 +7,14 @@ import re
 import pytest
 
 from meteoflow.operators import backfill as B
+from meteoflow.operators.corrections import late_window_corrections
 
 from .readings_rows import epoch, frame, reading
 
 START = epoch("2024-03-01 10:00:00")
 JOBS = {
     "summaries": B.sliding_window_summaries,
+    "corrections": late_window_corrections,
 }
 
 
