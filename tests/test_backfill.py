@@ -15,6 +15,7 @@ START = epoch("2024-03-01 10:00:00")
 JOBS = {
     "summaries": B.sliding_window_summaries,
     "corrections": late_window_corrections,
+    "alerts": lambda rows: B.alert_history(B.sliding_window_summaries(rows)),
 }
 
 
