@@ -16,6 +16,7 @@ JOBS = {
     "summaries": B.sliding_window_summaries,
     "corrections": late_window_corrections,
     "alerts": lambda rows: B.alert_history(B.sliding_window_summaries(rows)),
+    "activities": lambda rows: B.activity_rank_history(B.sliding_window_summaries(rows)),
 }
 
 
