@@ -10,7 +10,7 @@ from meteoflow.session import at_least_partitions
 from .readings_rows import epoch, frame, reading
 
 START = epoch("2024-03-01 10:00:00")
-JOBS = ("recommendation_stream", "severe_alert_stream")
+JOBS = ("recommendation_stream", "severe_alert_stream", "alert_stream")
 
 
 @pytest.mark.parametrize("job", JOBS)
