@@ -233,36 +233,27 @@ def with_activity_points(summary: DataFrame, rules: ActivityRules = ActivityRule
 def top_cities(scored: DataFrame, keys: tuple[str, ...] = ("window_end",)) -> DataFrame:
     """Per window and activity, every place tied at the best non-NULL points (even 0).
 
-    Points are unpivoted to long form; the best per (window, activity) is an
-    aggregate joined back on (window, activity, points), which keeps every tie
-    and never gathers a whole window's places into one ranking task.
+    The best points are one short row per window (105,120 in a year), so they go
+    to every task. Places are compared with them where they are: they aren't
+    shuffled, and a window's places are never gathered in one ranking task.
     """
-    stacked = scored.select(
-        *keys,
-        "city",
-        "temperature",
-        "humidity",
-        "wind_speed",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("activity"), F.col(f"{a}_points").alias("points"))
-                    for a in ACTIVITIES
-                ]
-            )
-        ).alias("s"),
-    ).select(*keys, "city", "temperature", "humidity", "wind_speed", "s.activity", "s.points")
-    stacked = stacked.where(F.col("points").isNotNull())
-    best = stacked.groupBy(*keys, "activity").agg(F.max("points").alias("points"))
-    return stacked.join(best, [*keys, "activity", "points"]).select(
+    best = scored.groupBy(*keys).agg(*[F.max(f"{a}_points").alias(f"best_{a}") for a in ACTIVITIES])
+    tied = [
+        F.struct(F.lit(a).alias("activity"), F.when(F.col(f"{a}_points") == F.col(f"best_{a}"), F.col(f"{a}_points")).alias("points"))
+        for a in ACTIVITIES
+    ]
+    stacked = scored.join(F.broadcast(best), list(keys)).select(
+        *keys, "city", "temperature", "humidity", "wind_speed", F.explode(F.array(*tied)).alias("s")
+    )
+    return stacked.where(F.col("s.points").isNotNull()).select(
         *keys,
-        "activity",
+        "s.activity",
         "city",
         "temperature",
         "humidity",
         "wind_speed",
-        "points",
-        percent_label(F.col("points")).alias("score"),
+        "s.points",
+        percent_label(F.col("s.points")).alias("score"),
     )
 
 

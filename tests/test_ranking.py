@@ -38,6 +38,17 @@ def test_zero_best_keeps_everyone_and_null_keeps_none(spark):
     assert not [r for r in out if r.activity == "beach"]
 
 
+def test_places_are_ranked_without_moving_them(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as with a table too large to be sent to every task
+    try:
+        plan = _top(spark, [(END, "Bali", 28.0, 60.0, 2.0, 0, 10, 70)])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_board_pads_shorter_lists(spark):
     alerts = spark.createDataFrame(
         [(END, "Dubai", "Hot"), (END, "Cairo", "Hot"), (END, "Oslo", "Cold"), (END, "Rome", "Comfortable")],
