Severe-weather feed no longer averages temperature and humidity

Symptom: severe_alert_stream shuffled 190 MB for a readings table of 48 MB (2.55 million rows), as much as the stream of all alerts.
Evidence: The feed keeps one flag, which depends on the latest condition alone. The plan still tested the means of temperature and humidity for the other flags, so both columns were moved, summed up and kept in the state of every window.
Fix: Severe weather is now told apart before the other flags, and the feed writes its flag as a constant. Spark then drops both columns from the scan on. A severe feed that is already running needs a new checkpoint, as its state has fewer columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 605 s, shuffle 2.10 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5845 -> 3894 s, shuffle 12.48 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.91 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 1446 -> 635 s, shuffle 2.05 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.31 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -100,15 +100,18 @@ def discomfort_flag(
     condition: Column | str = "condition_main",
     rules: AlertRules = AlertRules(),
 ) -> Column:
-    """One of Severe Weather, Hot, Cold, Humid or Comfortable."""
+    """One of Severe Weather, Hot, Cold, Humid or Comfortable.
+
+    Severe weather is told apart on its own, so that a query for it alone needs no temperature or humidity.
+    """
     t, h = _col(temperature), _col(humidity)
-    return (
-        F.when(_col(condition).isin(list(rules.severe_conditions)), F.lit("Severe Weather"))
-        .when(t > rules.hot_above, F.lit("Hot"))
+    comfort = (
+        F.when(t > rules.hot_above, F.lit("Hot"))
         .when(t < rules.cold_below, F.lit("Cold"))
         .when((t >= rules.cold_below) & (t <= rules.hot_above) & (h > rules.humid_above), F.lit("Humid"))
         .otherwise(F.lit("Comfortable"))
     )
+    return F.when(_col(condition).isin(list(rules.severe_conditions)), F.lit("Severe Weather")).otherwise(comfort)
 
 
 def travel_score(

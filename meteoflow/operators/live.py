@@ -269,8 +269,11 @@ def discomfort_alerts(summary: DataFrame, rules: AlertRules = AlertRules()) -> D
 
 
 def severe_alerts(alerts: DataFrame) -> DataFrame:
-    """The severe-weather feed: places flagged ``Severe Weather``."""
-    return alerts.where(F.col("flag") == "Severe Weather").select("window_end", "city", "flag")
+    """The severe-weather feed: places flagged ``Severe Weather``.
+
+    The flag is written as a constant, so that means which only tell the other flags apart aren't computed.
+    """
+    return alerts.where(F.col("flag") == "Severe Weather").select("window_end", "city", F.lit("Severe Weather").alias("flag"))
 
 
 def comfortable_alternatives(summary: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
